@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
-from proteodelta.operators import motifs, network
+from proteodelta.operators import matrix, motifs, network
 from proteodelta.sources.current import current_rows
 from proteodelta.sources.tables import read_table, validate_abundance
 
@@ -97,6 +97,26 @@ def totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return motifs.motif_totals(groups(spark, data_dir), hits(spark, data_dir))
 
 
+def designed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix.with_design(current(spark, data_dir), studies(spark, data_dir))
+
+
+def top_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix.top_effect_proteins(significant(spark, data_dir))
+
+
+def zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix.zscore_rows(designed(spark, data_dir))
+
+
+def top_z(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix.top_protein_z(top_effect(spark, data_dir), zscores(spark, data_dir))
+
+
+def pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix.pca_from_gram(matrix.gram_matrices(zscores(spark, data_dir)))
+
+
 def round_doubles(df: DataFrame, digits: int = 9) -> DataFrame:
     """Round double columns (top level and inside arrays) for stable reports.
 

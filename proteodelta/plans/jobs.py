@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
-from proteodelta.operators import fdr, motifs, network, quality
+from proteodelta.operators import fdr, matrix, motifs, network, quality, studies
 from proteodelta.plans import inputs
 from proteodelta.plans.inputs import round_doubles
 from proteodelta.sources.tables import load_validated
@@ -312,3 +312,103 @@ def motif_density_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.categories(spark, data_dir), inputs.sequences(spark, data_dir), inputs.hits(spark, data_dir)
     )
     return round_doubles(dens)
+
+
+# ---------------------------------------------------------------- sample structure
+
+
+def top_effect_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, the 50 significant proteins with the largest |log2fc| (heatmap table)."""
+    return round_doubles(inputs.top_effect(spark, data_dir))
+
+
+def sample_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample-by-protein intensity matrix in long form with labels and cohorts."""
+    return round_doubles(matrix.sample_matrix_long(inputs.designed(spark, data_dir)))
+
+
+def row_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete row and sample, the z-score across the row's samples."""
+    return round_doubles(matrix.row_zscores_long(inputs.zscores(spark, data_dir)))
+
+
+def sample_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distances between samples over the z-scored top proteins."""
+    return round_doubles(matrix.sample_distances(inputs.top_z(spark, data_dir)))
+
+
+def protein_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distances between top proteins over their z-scored profiles."""
+    return round_doubles(matrix.protein_distances(inputs.top_z(spark, data_dir)))
+
+
+def sample_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-linkage merge table of each study's samples."""
+    dist = matrix.sample_distances(inputs.top_z(spark, data_dir))
+    return round_doubles(matrix.average_linkage(dist, "sample_a", "sample_b"))
+
+
+def protein_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-linkage merge table of each study's top proteins."""
+    dist = matrix.protein_distances(inputs.top_z(spark, data_dir))
+    return round_doubles(matrix.average_linkage(dist, "protein_a", "protein_b"))
+
+
+def sample_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two principal-component scores of each study's samples."""
+    return round_doubles(inputs.pca(spark, data_dir).select("study_id", "sample", "cohort", "pc1", "pc2"))
+
+
+def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of variance carried by the first two components per study."""
+    return round_doubles(matrix.explained_variance(inputs.pca(spark, data_dir)))
+
+
+def cohort_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of PC2 on PC1 per study and cohort."""
+    return round_doubles(matrix.cohort_regression(inputs.pca(spark, data_dir)))
+
+
+def cohort_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1.5-standard-deviation covariance ellipse of PC scores per study and cohort."""
+    return round_doubles(matrix.cohort_ellipse(inputs.pca(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- across studies
+
+
+def cross_study_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene: studies measuring it and studies finding it up or down."""
+    return studies.cross_study_direction(inputs.categories(spark, data_dir))
+
+
+def gene_meta_fold_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene: spread of its per-study fold changes."""
+    return round_doubles(studies.gene_meta_fold_change(inputs.differential(spark, data_dir)))
+
+
+def study_gene_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap and Jaccard similarity of the significant gene sets of every two studies."""
+    return round_doubles(studies.study_gene_similarity(inputs.significant_genes(spark, data_dir)))
+
+
+def approx_distinct_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study: approximate distinct gene symbols and exact current rows."""
+    return studies.approx_distinct_genes(inputs.current(spark, data_dir))
+
+
+def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and sample column: approximate quartiles of intensities."""
+    return round_doubles(studies.approx_intensity_quantiles(inputs.current(spark, data_dir)))
+
+
+def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per study: labels, design, proteins, missing cells, up and down."""
+    return studies.study_overview(inputs.studies(spark, data_dir), inputs.differential(spark, data_dir))
+
+
+def study_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abundance and report rows whose study is missing from the study table."""
+    return studies.study_reference_check(
+        inputs.raw_abundance(spark, data_dir), inputs.term_reports(spark, data_dir), inputs.studies(spark, data_dir)
+    )

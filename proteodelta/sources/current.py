@@ -14,10 +14,13 @@ no task sees more than its share.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proteodelta.sources import storage
+
+from proteodelta.sources.merge import DEFAULT_BUCKETS, latest_by_key, merge_into, read_merged
 from proteodelta.sources.schemas import ABUNDANCE_RAW, SAMPLE_COLUMNS
 from proteodelta.sources.tables import coerce_samples
 
@@ -39,38 +42,22 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return coerce_samples(latest_raw(raw))
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    found = []
-    for name in storage.list_children(spark, table_path):
-        if name.startswith("version=") and storage.is_complete(spark, f"{table_path}/{name}"):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Latest committed version of a current table written by :func:`upsert_current`."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.schema(ABUNDANCE_RAW).parquet(f"{table_path}/version={versions[-1]:08d}")
-
-
-def upsert_current(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
+def upsert_current(spark: SparkSession, table_path: str, batch: DataFrame, tag: str | None = None,
+                   buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of raw export rows into the current table at ``table_path``.
 
-    The table keeps raw sample texts (so later merges compare the same values)
-    and is stored as numbered versions; a version becomes visible only once its
-    write has completed, so a stop mid-write leaves the previous version
-    intact and the merge can simply be run again. Returns the new version.
+    The table keeps the raw sample texts, so later merges compare the same
+    values the winner rule compares. Merging is idempotent and order-free.
+    ``tag`` names the batch (e.g. a stream epoch); by default a fresh one.
     """
-    versions = _versions(spark, table_path)
-    existing = read_current_table(spark, table_path)
     rows = batch.select(*RAW_COLUMNS)
-    if existing is not None:
-        rows = existing.unionByName(rows)
-    new_version = (versions[-1] + 1) if versions else 0
-    latest_raw(rows).write.mode("overwrite").parquet(f"{table_path}/version={new_version:08d}")
-    return new_version
+    merge_into(spark, table_path, rows, KEY, latest_by_key(KEY, WINNER_ORDER), tag or f"batch-{uuid.uuid4().hex[:12]}", buckets)
+
+
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Raw current rows of a table maintained by :func:`upsert_current`."""
+    table = read_merged(spark, table_path)
+    return None if table is None else table.select(*RAW_COLUMNS)
 
 
 def current_from_table(spark: SparkSession, table_path: str) -> DataFrame | None:

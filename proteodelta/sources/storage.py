@@ -39,6 +39,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote in the same run (e.g. a staging copy)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting), e.g. a pointer or marker."""
     fs, hpath = _fs_and_path(spark, path)
