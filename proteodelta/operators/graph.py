@@ -24,16 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proteodelta.sources.storage import checkpoint_root
+from proteodelta.sources.storage import materialize as _checkpointed
 
 MAX_ROUNDS = 10_000
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _undirected(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Edges as (group, a, b) with a < b, no self-loops, no repeats."""
     return (
@@ -113,6 +108,9 @@ def eccentricity_levels(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
     adj = e.select(*group, F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(*group, F.col("b").alias("u"), F.col("a").alias("v"))
     )
+    adj = _checkpointed(adj)
+    if adj.isEmpty():
+        return adj.select(*group, F.lit(0).alias("diameter")).limit(0)
     nodes = adj.select(*group, F.col("u").alias("node")).distinct()
     # Pack sources into lanes of 64: a node's lane comes from its hash bucket
     # and its rank inside that bucket, so no window spans a whole group.
@@ -129,7 +127,7 @@ def eccentricity_levels(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
     zero = F.lit(0).cast("long")
     visited = _checkpointed(sources.groupBy(*group, "lane", "node").agg(F.bit_or("bit").alias("seen")))
     frontier = visited.select(*group, "lane", "node", F.col("seen").alias("new"))
-    diam = _checkpointed(counts.select(*group, F.lit(0).alias("diameter")))
+    progress = [counts.select(*group, F.lit(0).alias("_lvl"))]
     for level in range(1, MAX_ROUNDS + 1):
         reached = frontier.withColumnRenamed("node", "u").join(adj, [*group, "u"])
         spread = reached.groupBy(*group, "lane", F.col("v").alias("node")).agg(F.bit_or("new").alias("cand"))
@@ -142,12 +140,7 @@ def eccentricity_levels(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
         frontier = _checkpointed(fresh.where(F.col("new") != 0))
         if frontier.isEmpty():
             break
-        progressed = frontier.select(*group).distinct().withColumn("_lvl", F.lit(level))
-        diam = _checkpointed(
-            diam.join(progressed, group, "left").select(
-                *group, F.greatest("diameter", F.coalesce("_lvl", F.lit(0))).alias("diameter")
-            )
-        )
+        progress.append(frontier.select(*group).distinct().withColumn("_lvl", F.lit(level)))
         visited = _checkpointed(
             visited.join(frontier, [*group, "lane", "node"], "full_outer").select(
                 *group,
@@ -158,4 +151,7 @@ def eccentricity_levels(edges: DataFrame, group: Sequence[str] = ()) -> DataFram
         )
     else:
         raise RuntimeError("diameter search did not converge")
-    return diam.select(*group, F.col("diameter").cast("int").alias("diameter"))
+    levels = progress[0]
+    for more in progress[1:]:
+        levels = levels.unionByName(more)
+    return levels.groupBy(*group).agg(F.max("_lvl").cast("int").alias("diameter"))

@@ -122,8 +122,19 @@ def component_diameters(sub: DataFrame, comps: DataFrame) -> DataFrame:
     )
 
 
+def connected_diameters(sub: DataFrame, comps: DataFrame) -> DataFrame:
+    """(study_id, component, nodes, diameter) only for studies whose subnetwork is connected."""
+    single = comps.groupBy("study_id").agg(F.count_distinct("component").alias("_n")).where(F.col("_n") == 1)
+    connected_sub = sub.join(single.select("study_id"), "study_id", "left_semi")
+    connected_comps = comps.join(single.select("study_id"), "study_id", "left_semi")
+    return component_diameters(connected_sub, connected_comps)
+
+
 def network_stats(studies: DataFrame, sub: DataFrame, comps: DataFrame, diameters: DataFrame) -> DataFrame:
-    """One row per study: nodes, edges, mean degree, density, connectivity and diameter."""
+    """One row per study: nodes, edges, mean degree, density, connectivity and diameter.
+
+    ``diameters`` needs rows only for connected studies (see :func:`connected_diameters`).
+    """
     edge_counts = sub.groupBy("study_id").agg(F.count(F.lit(1)).alias("edges"))
     node_counts = comps.groupBy("study_id").agg(
         F.count(F.lit(1)).alias("nodes"), F.count_distinct("component").alias("_components")

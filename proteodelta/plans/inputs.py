@@ -16,6 +16,7 @@ from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import matrix, motifs, network
 from proteodelta.sources.current import current_rows
+from proteodelta.sources.storage import materialize
 from proteodelta.sources.tables import read_table, validate_abundance
 
 
@@ -71,10 +72,15 @@ def subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.subnetwork(edges(spark, data_dir), significant_genes(spark, data_dir))
 
 
+def materialized_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subnetwork computed once; graph rounds then start from this copy."""
+    return materialize(subnetwork(spark, data_dir))
+
+
 def network_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    sub = subnetwork(spark, data_dir)
+    sub = materialized_subnetwork(spark, data_dir)
     comps = network.components(sub)
-    return network.network_stats(studies(spark, data_dir), sub, comps, network.component_diameters(sub, comps))
+    return network.network_stats(studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
 
 
 def proteins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,12 +220,12 @@ def hub_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component (least reachable node) and component size of each subnetwork node."""
-    return network.components(inputs.subnetwork(spark, data_dir))
+    return network.components(inputs.materialized_subnetwork(spark, data_dir))
 
 
 def network_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diameter in hops of every connected component of every subnetwork."""
-    sub = inputs.subnetwork(spark, data_dir)
+    sub = inputs.materialized_subnetwork(spark, data_dir)
     return network.component_diameters(sub, network.components(sub))
 
 

@@ -68,7 +68,7 @@ def network_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(inputs.subnetwork(spark, data_dir), edges_path, fmt, resume=True)
     sub = spark.read.format(fmt).load(edges_path)
     comps = network.components(sub)
-    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.component_diameters(sub, comps))
+    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
     write_table(stats, f"{out}/{TABLE_NETWORK_STATS}", fmt, resume=True)
     return round_doubles(spark.read.format(fmt).load(f"{out}/{TABLE_NETWORK_STATS}"))
 
@@ -113,7 +113,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(network.subnetwork(inputs.edges(spark, data_dir), gene_list), edges_path, fmt, resume=True)
     sub = spark.read.format(fmt).load(edges_path)
     comps = network.components(sub)
-    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.component_diameters(sub, comps))
+    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
     write_table(stats, f"{out}/{TABLE_NETWORK_STATS}", fmt, resume=True)
 
     sequences = inputs.sequences(spark, data_dir)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -104,3 +104,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     return path[len("file:"):] if path.startswith("file:") else os.fspath(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a plan would otherwise compute the same expensive input in
+    several branches; it also cuts the lineage, so a lost executor does not
+    recompute the upstream stages.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
