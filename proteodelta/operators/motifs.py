@@ -8,8 +8,9 @@ a pivot shuffle. Match positions come from the lengths of the text between
 matches (``split``) and of the matches themselves (``regexp_extract_all``).
 
 Enrichment compares a study's significant genes (foreground) with its other
-measured genes (background), by the simple heuristic of the original analysis
-and by a one-sided Fisher test on genes carrying the motif.
+measured genes (background), by a simple heuristic score on match totals
+(kept so results stay comparable with earlier reports; it is not a valid
+statistic) and by a one-sided Fisher test on genes carrying the motif.
 """
 
 from __future__ import annotations
@@ -192,7 +193,11 @@ def motif_totals(groups: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def heuristic_scores(totals: DataFrame) -> DataFrame:
-    """The original analysis' heuristic odds and score (not valid statistics; kept for parity)."""
+    """Heuristic odds and score on match totals (not valid statistics; kept for comparability).
+
+    Match counts are subtracted from gene counts, so the odds can be negative,
+    and the score rises with enrichment; prefer :func:`fisher_enrichment`.
+    """
     a, n = F.col("sig_count").cast("double"), F.col("sig_proteins").cast("double")
     b, m = F.col("bg_count").cast("double"), F.col("bg_proteins").cast("double")
     odds = (
