@@ -25,31 +25,44 @@ def unparsable_cells(raw: DataFrame, columns=SAMPLE_COLUMNS) -> DataFrame:
 
 
 def export_validation_report(raw: DataFrame, columns=SAMPLE_COLUMNS) -> DataFrame:
-    """Per (study, export file): rows, repeats, keys, missing genes and bad cells."""
+    """Per (study, export file): rows, repeats, keys, missing genes and bad cells.
+
+    Three partial aggregations instead of distinct counts: exact repeats are
+    collapsed first (keeping their multiplicity), then rows are summed per
+    key, then per file, so no stage duplicates rows.
+    """
     missing_cells = sum(F.when(coerce_double(F.col(c)).isNull(), 1).otherwise(0) for c in columns)
     zero_cells = sum(F.when(coerce_double(F.col(c)) == 0, 1).otherwise(0) for c in columns)
-    all_cols = [F.col(c) for c in raw.columns]
-    per_row = raw.select(
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    weighted = distinct_rows.select(
         "study_id",
         "source_file",
         "protein_id",
         "exported_at",
         "loaded_at",
-        F.hash(*all_cols).alias("_h"),
-        F.struct(*all_cols).alias("_row"),
-        (F.size(clean_symbols(F.col("gene"))) == 0).alias("_no_gene"),
-        missing_cells.alias("_missing"),
-        zero_cells.alias("_zero"),
+        "_n",
+        (F.when(F.size(clean_symbols(F.col("gene"))) == 0, F.col("_n")).otherwise(0)).alias("_no_gene"),
+        (missing_cells * F.col("_n")).alias("_missing"),
+        (zero_cells * F.col("_n")).alias("_zero"),
+    )
+    per_key = weighted.groupBy("study_id", "source_file", "protein_id").agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum("_no_gene").alias("_no_gene"),
+        F.sum("_missing").alias("_missing"),
+        F.sum("_zero").alias("_zero"),
+        F.min("exported_at").alias("_first"),
+        F.max("loaded_at").alias("_last"),
     )
-    return per_row.groupBy("study_id", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("_row").alias("distinct_rows"),
-        F.count_distinct("protein_id").alias("distinct_keys"),
-        F.count_if("_no_gene").alias("missing_gene"),
+    return per_key.groupBy("study_id", "source_file").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_distinct").cast("long").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.sum("_no_gene").cast("long").alias("missing_gene"),
         F.sum("_missing").cast("long").alias("missing_cells"),
         F.sum("_zero").cast("long").alias("zero_cells"),
-        F.min("exported_at").alias("first_exported_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+        F.min("_first").alias("first_exported_at"),
+        F.max("_last").alias("last_loaded_at"),
     )
 
 
