@@ -61,7 +61,8 @@ def merge_into(
     """Merge ``batch`` into the table at ``table_path``; ``tag`` names this batch's staging copy."""
     staging = f"{table_path.rstrip('/')}/_staging/{tag}"
     columns = batch.columns
-    if not storage.is_complete(spark, staging):
+    made_staging = not storage.is_complete(spark, staging)
+    if made_staging:
         rows = batch.withColumn(BUCKET, bucket_of(key, buckets)).withColumn(INCOMING, F.lit(True))
         existing = None
         if _committed(spark, table_path):
@@ -81,7 +82,10 @@ def merge_into(
         .parquet(table_path)
     )
     storage.write_text(spark, f"{table_path.rstrip('/')}/{COMMIT_MARKER}", tag)
-    storage.delete_tree(spark, staging)
+    if made_staging:
+        # Only a staging copy written by this call is removed; one left by a
+        # stopped earlier run is kept.
+        storage.delete_tree(spark, staging)
 
 
 def latest_by_key(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
