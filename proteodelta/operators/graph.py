@@ -63,9 +63,11 @@ def _small_star(e: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame, group: list[str]) -> bool:
-    """True when every edge's lesser endpoint is a root (never the greater end of an edge)."""
-    roots_violating = e.select(*group, F.col("a").alias("b")).join(e.select(*group, "b").distinct(), [*group, "b"], "left_semi")
-    return roots_violating.isEmpty()
+    """True when every node is either a root or the leaf of exactly one root."""
+    leaves = e.select(*group, F.col("b").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("root"))
+    roots = e.select(*group, F.col("a").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("root"))
+    ends = leaves.unionByName(roots).groupBy(*group, "node").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+    return ends.where((F.col("leaf") > 0) & (F.col("leaf") + F.col("root") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
