@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     stay[:] = False
                 own = words.codes[words.starts[i] : words.starts[i + 1]][stay]
                 gone.append(size - len(own))
-                kept.append(" ".join(distinct[own].tolist()))
+                kept.append(b" ".join(distinct[own].tolist()).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
                 ["id", "n_words", "n_removed", "kept_text"],

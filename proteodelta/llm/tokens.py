@@ -1,8 +1,8 @@
 """Whole texts to word codes, batch by batch, for operators that run inside tasks.
 
 A word is a run of characters other than space and the ASCII controls tab to
-carriage return. Splitting, lower-casing (A-Z only) and numbering the words
-happen in Arrow's native code; operators then work on integer arrays and touch
+carriage return. Splitting and numbering the words happen in
+Arrow's native code; operators then work on integer arrays and touch
 each distinct word of a batch once.
 """
 
@@ -27,17 +27,16 @@ class Words(NamedTuple):
     codes: np.ndarray
     distinct: pa.Array
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
+    def hashes(self, lower: bool = False) -> np.ndarray:
+        """A 64-bit hash of each distinct word, if asked with A-Z in lower case."""
         digest = xxhash.xxh3_64_intdigest
-        return np.fromiter(map(digest, self.distinct.to_numpy(zero_copy_only=False)), np.uint64, len(self.distinct))
+        words = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(digest, map(bytes.lower, words) if lower else words), np.uint64, len(words))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; a null text has none."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
+def split_words(texts: pa.Array) -> Words:
+    """Words of every text, as bytes; a null text has none."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()).cast(pa.large_string()), "")
     parts = pc.ascii_split_whitespace(texts)
     flat = parts.flatten()
     full = np.asarray(pc.binary_length(flat)) > 0
@@ -45,7 +44,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     before = np.concatenate([[0], np.cumsum(full)])
     starts = before[np.asarray(parts.offsets) - parts.offsets[0].as_py()]
     encoded = flat.filter(pa.array(full)).dictionary_encode()
-    return Words(starts, np.asarray(encoded.indices).astype(np.int64), encoded.dictionary)
+    return Words(starts, np.asarray(encoded.indices).astype(np.int64), encoded.dictionary.cast(pa.large_binary()))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
