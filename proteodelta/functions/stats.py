@@ -78,20 +78,29 @@ def hypergeom_upper_tail(k: Column, population: Column, marked: Column, drawn: C
     n = _lit(drawn).cast("long")
     hi = F.least(K, n)
     lo = F.greatest(F.lit(0).cast("long"), n + K - N)
-    log_pk = ln_choose(K, k) + ln_choose(N - K, n - k) - ln_choose(N, n)
-    walk = F.aggregate(
-        F.sequence(k, F.greatest(hi, k)),
-        F.struct(F.exp(log_pk).alias("term"), F.lit(0.0).alias("total")),
-        lambda acc, i: F.struct(
-            (
-                acc["term"]
-                * ((K - i) * (n - i)).cast("double")
-                / ((i + 1) * (N - K - n + i + 1)).cast("double")
-            ).alias("term"),
-            (acc["total"] + acc["term"]).alias("total"),
-        ),
-        lambda acc: acc["total"],
+
+    def tail(start: Column, stop: Column, step: int, ratio) -> Column:
+        """Sum of the probabilities from ``start`` to ``stop``; ratio(i) leads from i to the next."""
+        log_p = ln_choose(K, start) + ln_choose(N - K, n - start) - ln_choose(N, n)
+        return F.aggregate(
+            F.sequence(start, stop, F.lit(step).cast("long")),
+            F.struct(F.exp(log_p).alias("term"), F.lit(0.0).alias("total")),
+            lambda acc, i: F.struct((acc["term"] * ratio(i)).alias("term"), (acc["total"] + acc["term"]).alias("total")),
+            lambda acc: acc["total"],
+        )
+
+    upper = tail(
+        k, F.greatest(hi, k), 1, lambda i: ((K - i) * (n - i)).cast("double") / ((i + 1) * (N - K - n + i + 1)).cast("double")
+    )
+    # Up to the mean the upper tail is nearly all, and its first term may be too small
+    # for a double; the lower tail is then the short one.
+    lower = tail(
+        k - 1,
+        F.least(lo, k - 1),
+        -1,
+        lambda i: (i * (N - K - n + i)).cast("double") / ((K - i + 1) * (n - i + 1)).cast("double"),
     )
+    walk = F.when(k.cast("double") * N <= K.cast("double") * n, F.greatest(F.lit(0.0), 1.0 - lower)).otherwise(upper)
     return (
         F.when(k.isNull() | N.isNull() | K.isNull() | n.isNull(), F.lit(None).cast("double"))
         .when(k <= lo, F.lit(1.0))

@@ -49,7 +49,13 @@ def row_sample_variance(cols: list[str]) -> tuple[Column, Column, Column]:
     mean = row_mean(cols)
     ss = _sum([F.when(F.col(c).isNotNull(), (F.col(c) - mean) * (F.col(c) - mean)).otherwise(F.lit(0.0)) for c in cols])
     var = F.when(n > 1, ss / (n - 1))
-    return n, mean, var
+    # Equal values have no spread; their computed deviation may differ from 0 by rounding.
+    return n, mean, F.when((n > 1) & _all_equal([F.col(c) for c in cols]), F.lit(0.0)).otherwise(var)
+
+
+def _all_equal(values: list[Column]) -> Column:
+    """True when all values that are present are the same."""
+    return F.greatest(*values) == F.least(*values)
 
 
 def condition_means(df: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
@@ -69,11 +75,12 @@ def paired_statistics(df: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFra
     mean = F.when(n > 0, _sum([F.coalesce(d, F.lit(0.0)) for d in diffs]) / n)
     df1 = df.withColumns({"n_pairs": n.cast("int"), "mean_diff": mean})
     dev = [F.when(d.isNotNull(), (d - F.col("mean_diff")) * (d - F.col("mean_diff"))).otherwise(F.lit(0.0)) for d in diffs]
+    diff = F.greatest(*diffs)
     sd = F.sqrt(_sum(dev) / (F.col("n_pairs") - 1))
     t = (
         F.when(F.col("n_pairs") < 2, F.lit(None).cast("double"))
-        .when((F.col("mean_diff") == 0) & (sd == 0), F.lit(None).cast("double"))
-        .when(sd == 0, F.signum(F.col("mean_diff")) * F.lit(float("inf")))
+        .when(_all_equal(diffs) & (diff == 0), F.lit(None).cast("double"))
+        .when(_all_equal(diffs), F.signum(diff) * F.lit(float("inf")))
         .otherwise(F.col("mean_diff") / (sd / F.sqrt(F.col("n_pairs").cast("double"))))
     )
     dof = F.when(F.col("n_pairs") >= 2, F.col("n_pairs") - 1)

@@ -98,7 +98,10 @@ def zscore_rows(designed: DataFrame) -> DataFrame:
         F.when(_used(rep), (F.col(col) - F.col("_mean")) * (F.col(col) - F.col("_mean"))).otherwise(F.lit(0.0))
         for col, _l, _c, rep in slots
     )
-    with_sd = with_mean.withColumn("_sd", F.sqrt(ss / n))
+    used = [F.when(_used(rep), F.col(col)) for col, _l, _c, rep in slots]
+    # Equal values have no spread; their computed deviation may differ from 0 by rounding.
+    spread = F.when(F.greatest(*used) == F.least(*used), F.lit(0.0)).otherwise(F.sqrt(ss / n))
+    with_sd = with_mean.withColumn("_sd", spread)
     zs = {
         f"z_{label}": F.when(_used(rep), F.when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col(col) - F.col("_mean")) / F.col("_sd")))
         for col, label, _c, rep in slots

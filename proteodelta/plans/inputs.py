@@ -9,23 +9,21 @@ every job applies the same cleaning rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import matrix, motifs, network
 from proteodelta.sources.current import current_rows
 from proteodelta.sources.storage import materialize
-from proteodelta.sources.tables import read_table, validate_abundance
+from proteodelta.sources.tables import declared_abundance, read_abundance, read_table, table_path
 
 
 def raw_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_abundance(read_table(spark, data_dir, "abundance"))
+    return read_abundance(spark, table_path(data_dir, "abundance"))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows(read_table(spark, data_dir, "abundance"))
+    return current_rows(declared_abundance(spark.read.parquet(table_path(data_dir, "abundance"))))
 
 
 def differential(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,18 +119,3 @@ def top_z(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.pca_from_gram(matrix.gram_matrices(zscores(spark, data_dir)))
-
-
-def round_doubles(df: DataFrame, digits: int = 9) -> DataFrame:
-    """Round double columns (top level and inside arrays) for stable reports.
-
-    Reports present statistics to 9 decimal places so that results computed
-    by different engines or plans compare equal; operators keep full precision.
-    """
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
-            cols.append(F.round(F.col(field.name), digits).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)

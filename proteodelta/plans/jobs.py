@@ -15,7 +15,7 @@ from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import fdr, matrix, motifs, network, quality, studies
 from proteodelta.plans import inputs
-from proteodelta.plans.inputs import round_doubles
+from proteodelta.sources.storage import scratch_path
 from proteodelta.sources.tables import load_validated
 
 
@@ -23,8 +23,10 @@ from proteodelta.sources.tables import load_validated
 
 
 def abundance_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw exports read with a declared schema, checked, de-duplicated and coerced."""
-    return load_validated(inputs.raw_abundance(spark, data_dir))
+    """Raw exports read with a declared schema, checked, de-duplicated, coerced and written as a typed table."""
+    path = scratch_path(spark, "abundance-typed")
+    load_validated(inputs.raw_abundance(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def abundance_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,31 +54,31 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition means, log2 fold change and paired t-test p-value per study and protein."""
-    return round_doubles(inputs.differential(spark, data_dir))
+    return inputs.differential(spark, data_dir)
 
 
 def paired_t_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired t statistic, degrees of freedom and complete pairs behind each p-value."""
-    return round_doubles(de_ops.paired_t_table(inputs.current(spark, data_dir)))
+    return de_ops.paired_t_table(inputs.current(spark, data_dir))
 
 
 def significant_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with p < 0.1 and |log2fc| >= 0.585, ordered by study and fold change."""
     sig = inputs.significant(spark, data_dir)
-    return round_doubles(sig.orderBy("study_id", F.col("log2fc").desc(), "protein_id"))
+    return sig.orderBy("study_id", F.col("log2fc").desc(), "protein_id")
 
 
 def bh_adjusted_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benjamini-Hochberg adjusted p-values of the paired test within each study."""
     de = inputs.differential(spark, data_dir).select("study_id", "protein_id", "gene", "log2fc", "p_value")
-    return round_doubles(fdr.bh_adjust(de, "p_value", ["study_id"]))
+    return fdr.bh_adjust(de, "p_value", ["study_id"])
 
 
 def significant_by_adjusted_p(spark: SparkSession, data_dir: str) -> DataFrame:
     """Significance filter on BH-adjusted instead of raw p-values."""
     de = inputs.differential(spark, data_dir).select("study_id", "protein_id", "gene", "log2fc", "p_value")
     adjusted = fdr.bh_adjust(de, "p_value", ["study_id"])
-    return round_doubles(de_ops.significant(adjusted, p_col="p_adj"))
+    return de_ops.significant(adjusted, p_col="p_adj")
 
 
 def de_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def de_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def protein_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upregulated / Downregulated / Nonsignificant label per study and protein."""
     cats = inputs.categories(spark, data_dir)
-    return round_doubles(cats.select("study_id", "protein_id", "gene", "log2fc", "p_value", "category"))
+    return cats.select("study_id", "protein_id", "gene", "log2fc", "p_value", "category")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +99,22 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volcano_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volcano-plot coordinates with the threshold lines."""
-    return round_doubles(de_ops.volcano_points(inputs.categories(spark, data_dir)))
+    return de_ops.volcano_points(inputs.categories(spark, data_dir))
 
 
 def ratio_fold_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The guarded, clipped log2(mean_s / mean_r) per study and protein."""
-    return round_doubles(de_ops.ratio_fold_change(inputs.differential(spark, data_dir)))
+    return de_ops.ratio_fold_change(inputs.differential(spark, data_dir))
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaired unequal-variance t-test per study and protein."""
-    return round_doubles(de_ops.welch_ttest(inputs.current(spark, data_dir)))
+    return de_ops.welch_ttest(inputs.current(spark, data_dir))
 
 
 def result_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study: count, range and spread of fold changes; p-values outside (0, 1]."""
-    return round_doubles(de_ops.result_profile(inputs.differential(spark, data_dir)))
+    return de_ops.result_profile(inputs.differential(spark, data_dir))
 
 
 # ---------------------------------------------------------------- gene-set enrichment
@@ -135,7 +137,7 @@ def term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypergeometric over-representation per study, library and term, BH-adjusted."""
-    return round_doubles(inputs.enrichment(spark, data_dir).select(*ENRICHMENT_COLUMNS))
+    return inputs.enrichment(spark, data_dir).select(*ENRICHMENT_COLUMNS)
 
 
 ENRICHMENT_COLUMNS = (
@@ -147,9 +149,7 @@ ENRICHMENT_COLUMNS = (
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best enriched terms per study and library."""
     top = enr.top_terms(inputs.enrichment(spark, data_dir))
-    return round_doubles(
-        top.select("study_id", "library", "rank", "term", "overlap", "p_value", "p_adj", "combined_score")
-    )
+    return top.select("study_id", "library", "rank", "term", "overlap", "p_value", "p_adj", "combined_score")
 
 
 def significant_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +159,12 @@ def significant_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imported_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported enrichment results with parsed overlaps and -log10 adjusted p scores."""
-    return round_doubles(enr.imported_term_scores(inputs.term_reports(spark, data_dir)))
+    return enr.imported_term_scores(inputs.term_reports(spark, data_dir))
 
 
 def imported_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best imported enrichment results per study and library."""
-    return round_doubles(enr.imported_top_terms(inputs.term_reports(spark, data_dir)))
+    return enr.imported_top_terms(inputs.term_reports(spark, data_dir))
 
 
 def imported_significant_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,34 +183,34 @@ def pathway_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected weighted edges from the interaction lines."""
-    return round_doubles(inputs.edges(spark, data_dir))
+    return inputs.edges(spark, data_dir)
 
 
 def significant_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, confident interactions among its significant genes."""
-    return round_doubles(inputs.subnetwork(spark, data_dir))
+    return inputs.subnetwork(spark, data_dir)
 
 
 def subnetwork_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, the 50 outside genes most strongly linked to its significant genes."""
     partners = network.subnetwork_partners(inputs.edges(spark, data_dir), inputs.significant_genes(spark, data_dir))
-    return round_doubles(partners)
+    return partners
 
 
 def gene_fold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fold change per study and significant gene symbol (the least)."""
-    return round_doubles(inputs.fold_changes(spark, data_dir))
+    return inputs.fold_changes(spark, data_dir)
 
 
 def network_node_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subnetwork nodes with fold change, label and colour value."""
     ann = network.node_annotation(inputs.subnetwork(spark, data_dir), inputs.fold_changes(spark, data_dir))
-    return round_doubles(ann)
+    return ann
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and degree centrality of each subnetwork node."""
-    return round_doubles(network.node_degrees(inputs.subnetwork(spark, data_dir)))
+    return network.node_degrees(inputs.subnetwork(spark, data_dir))
 
 
 def hub_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def network_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study: nodes, edges, mean degree, density, connectivity and diameter."""
-    return round_doubles(inputs.network_statistics(spark, data_dir))
+    return inputs.network_statistics(spark, data_dir)
 
 
 def interaction_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def sequence_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene and catalog motif: non-overlapping matches and matches per 1,000 residues."""
-    return round_doubles(inputs.hits(spark, data_dir))
+    return inputs.hits(spark, data_dir)
 
 
 def motif_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,27 +283,27 @@ def motif_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide motif table of every foreground gene per study."""
-    return round_doubles(motifs.motif_matrix(inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir)))
+    return motifs.motif_matrix(inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir))
 
 
 def motif_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and motif: hits, genes and mean densities in both groups."""
-    return round_doubles(inputs.totals(spark, data_dir))
+    return inputs.totals(spark, data_dir)
 
 
 def motif_heuristic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heuristic enrichment odds and score per study and motif."""
-    return round_doubles(motifs.heuristic_scores(inputs.totals(spark, data_dir)))
+    return motifs.heuristic_scores(inputs.totals(spark, data_dir))
 
 
 def motif_fisher_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-sided Fisher test per study and motif on genes carrying it."""
-    return round_doubles(motifs.fisher_enrichment(inputs.groups(spark, data_dir), inputs.hits(spark, data_dir)))
+    return motifs.fisher_enrichment(inputs.groups(spark, data_dir), inputs.hits(spark, data_dir))
 
 
 def top_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, up to 15 motifs with heuristic odds above 1."""
-    return round_doubles(motifs.top_motifs(motifs.heuristic_scores(inputs.totals(spark, data_dir))))
+    return motifs.top_motifs(motifs.heuristic_scores(inputs.totals(spark, data_dir)))
 
 
 def motif_density_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def motif_density_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     dens = motifs.density_by_category(
         inputs.categories(spark, data_dir), inputs.sequences(spark, data_dir), inputs.hits(spark, data_dir)
     )
-    return round_doubles(dens)
+    return dens
 
 
 # ---------------------------------------------------------------- sample structure
@@ -319,59 +319,59 @@ def motif_density_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_effect_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, the 50 significant proteins with the largest |log2fc| (heatmap table)."""
-    return round_doubles(inputs.top_effect(spark, data_dir))
+    return inputs.top_effect(spark, data_dir)
 
 
 def sample_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample-by-protein intensity matrix in long form with labels and cohorts."""
-    return round_doubles(matrix.sample_matrix_long(inputs.designed(spark, data_dir)))
+    return matrix.sample_matrix_long(inputs.designed(spark, data_dir))
 
 
 def row_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complete row and sample, the z-score across the row's samples."""
-    return round_doubles(matrix.row_zscores_long(inputs.zscores(spark, data_dir)))
+    return matrix.row_zscores_long(inputs.zscores(spark, data_dir))
 
 
 def sample_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distances between samples over the z-scored top proteins."""
-    return round_doubles(matrix.sample_distances(inputs.top_z(spark, data_dir)))
+    return matrix.sample_distances(inputs.top_z(spark, data_dir))
 
 
 def protein_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distances between top proteins over their z-scored profiles."""
-    return round_doubles(matrix.protein_distances(inputs.top_z(spark, data_dir)))
+    return matrix.protein_distances(inputs.top_z(spark, data_dir))
 
 
 def sample_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-linkage merge table of each study's samples."""
     dist = matrix.sample_distances(inputs.top_z(spark, data_dir))
-    return round_doubles(matrix.average_linkage(dist, "sample_a", "sample_b"))
+    return matrix.average_linkage(dist, "sample_a", "sample_b")
 
 
 def protein_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-linkage merge table of each study's top proteins."""
     dist = matrix.protein_distances(inputs.top_z(spark, data_dir))
-    return round_doubles(matrix.average_linkage(dist, "protein_a", "protein_b"))
+    return matrix.average_linkage(dist, "protein_a", "protein_b")
 
 
 def sample_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal-component scores of each study's samples."""
-    return round_doubles(inputs.pca(spark, data_dir).select("study_id", "sample", "cohort", "pc1", "pc2"))
+    return inputs.pca(spark, data_dir).select("study_id", "sample", "cohort", "pc1", "pc2")
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of variance carried by the first two components per study."""
-    return round_doubles(matrix.explained_variance(inputs.pca(spark, data_dir)))
+    return matrix.explained_variance(inputs.pca(spark, data_dir))
 
 
 def cohort_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of PC2 on PC1 per study and cohort."""
-    return round_doubles(matrix.cohort_regression(inputs.pca(spark, data_dir)))
+    return matrix.cohort_regression(inputs.pca(spark, data_dir))
 
 
 def cohort_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
     """1.5-standard-deviation covariance ellipse of PC scores per study and cohort."""
-    return round_doubles(matrix.cohort_ellipse(inputs.pca(spark, data_dir)))
+    return matrix.cohort_ellipse(inputs.pca(spark, data_dir))
 
 
 # ---------------------------------------------------------------- across studies
@@ -384,12 +384,12 @@ def cross_study_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_meta_fold_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene: spread of its per-study fold changes."""
-    return round_doubles(studies.gene_meta_fold_change(inputs.differential(spark, data_dir)))
+    return studies.gene_meta_fold_change(inputs.differential(spark, data_dir))
 
 
 def study_gene_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap and Jaccard similarity of the significant gene sets of every two studies."""
-    return round_doubles(studies.study_gene_similarity(inputs.significant_genes(spark, data_dir)))
+    return studies.study_gene_similarity(inputs.significant_genes(spark, data_dir))
 
 
 def approx_distinct_genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def approx_distinct_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and sample column: approximate quartiles of intensities."""
-    return round_doubles(studies.approx_intensity_quantiles(inputs.current(spark, data_dir)))
+    return studies.approx_intensity_quantiles(inputs.current(spark, data_dir))
 
 
 def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:

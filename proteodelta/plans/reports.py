@@ -16,7 +16,6 @@ from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import matrix, motifs, network
 from proteodelta.plans import inputs
-from proteodelta.plans.inputs import round_doubles
 from proteodelta.sources.sinks import write_table
 from proteodelta.sources.storage import scratch_path
 
@@ -58,7 +57,7 @@ def enrichment_report_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     enrichment = inputs.enrichment(spark, data_dir)
     write_table(_pathway_top(enrichment), f"{out}/{TABLE_PATHWAY_TOP}", fmt, resume=True)
     write_table(_process_table(enrichment), f"{out}/{TABLE_PROCESS}", fmt, resume=True)
-    return round_doubles(spark.read.format(fmt).load(f"{out}/{TABLE_PROCESS}"))
+    return spark.read.format(fmt).load(f"{out}/{TABLE_PROCESS}")
 
 
 def network_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -70,7 +69,7 @@ def network_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     comps = network.components(sub)
     stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
     write_table(stats, f"{out}/{TABLE_NETWORK_STATS}", fmt, resume=True)
-    return round_doubles(spark.read.format(fmt).load(f"{out}/{TABLE_NETWORK_STATS}"))
+    return spark.read.format(fmt).load(f"{out}/{TABLE_NETWORK_STATS}")
 
 
 def _motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def motif_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_table(_motif_enrichment(spark, data_dir), f"{out}/{TABLE_MOTIF_ENRICHMENT}", fmt, resume=True)
     fg = motifs.motif_matrix(inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir))
     write_table(fg, f"{out}/{TABLE_MOTIF_MATRIX}", fmt, resume=True)
-    return round_doubles(spark.read.format(fmt).load(f"{out}/{TABLE_MOTIF_ENRICHMENT}"))
+    return spark.read.format(fmt).load(f"{out}/{TABLE_MOTIF_ENRICHMENT}")
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -67,10 +67,9 @@ def merge_into(
         existing = None
         if _committed(spark, table_path):
             existing = spark.read.parquet(table_path)
-            touched = rows.select(BUCKET).distinct()
-            existing = (
-                existing.join(touched, BUCKET, "left_semi").select(*columns, BUCKET).withColumn(INCOMING, F.lit(False))
-            )
+            # A few numbers at most, so that only those partitions are read.
+            touched = [row[0] for row in rows.select(BUCKET).distinct().collect()]
+            existing = existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).withColumn(INCOMING, F.lit(False))
         union = rows if existing is None else existing.unionByName(rows)
         merged = resolve(union.drop(BUCKET)).select(*columns)
         merged.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)

@@ -39,11 +39,11 @@ def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return reader.load(path)
 
 
-def validate_abundance(raw: DataFrame) -> DataFrame:
-    """Trim header names, require the gene and sample columns and at least one row.
+def declared_abundance(raw: DataFrame) -> DataFrame:
+    """Trim header names, require the gene and sample columns, apply the declared layout.
 
-    Returns the frame with trimmed column names in the declared raw layout
-    (sample cells as text). Raises :class:`InputValidationError` otherwise.
+    Sample cells stay text. Raises :class:`InputValidationError` when a required
+    column is missing from the input's own columns.
     """
     trimmed = raw.toDF(*[c.strip() for c in raw.columns])
     missing = [c for c in REQUIRED_ABUNDANCE_COLUMNS if c not in trimmed.columns]
@@ -55,7 +55,12 @@ def validate_abundance(raw: DataFrame) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    typed = trimmed.select(*cols)
+    return trimmed.select(*cols)
+
+
+def validate_abundance(raw: DataFrame) -> DataFrame:
+    """``declared_abundance`` of an input that must have at least one row."""
+    typed = declared_abundance(raw)
     if typed.isEmpty():
         raise InputValidationError("abundance input has no rows")
     return typed

@@ -18,10 +18,13 @@ job restarts where it left off:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteodelta.operators.differential import differential_expression
+from proteodelta.sources import storage
 from proteodelta.sources.current import KEY, RAW_COLUMNS, current_rows, upsert_current
 from proteodelta.sources.merge import (
     DEFAULT_BUCKETS,
@@ -52,6 +55,16 @@ def _run(query_writer, available_now: bool, timeout_s: float | None):
     return query
 
 
+def batch_tag(spark: SparkSession, checkpoint_path: str, epoch_id: int) -> str:
+    """A name for one batch of one stream, the same when the batch is replayed.
+
+    The stream's id lies in its checkpoint, so a stream with a new checkpoint
+    never takes up what another one left.
+    """
+    stream = json.loads(storage.read_text(spark, f"{checkpoint_path.rstrip('/')}/metadata"))["id"]
+    return f"{stream}-epoch-{epoch_id}"
+
+
 def stream_current_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -65,7 +78,7 @@ def stream_current_upsert(
     """Merge every arriving export batch into the current table at ``table_path``."""
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_current(spark, table_path, batch, tag=f"epoch-{epoch_id}", buckets=buckets)
+        upsert_current(spark, table_path, batch, tag=batch_tag(spark, checkpoint_path, epoch_id), buckets=buckets)
 
     writer = (
         export_stream(spark, source_dir, max_files_per_trigger)
@@ -96,7 +109,7 @@ def stream_de_results(
     """
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        tag = f"epoch-{epoch_id}"
+        tag = batch_tag(spark, checkpoint_path, epoch_id)
         upsert_current(spark, current_path, batch, tag=tag, buckets=buckets)
         keys = batch.select(*DE_KEY).distinct().withColumn("bucket", bucket_of(DE_KEY, buckets))
         current_table = spark.read.parquet(current_path)
@@ -145,7 +158,7 @@ def stream_daily_counts(
     resolve = latest_by_key(COUNT_KEY, ["rows", "last_loaded_at"])
 
     def write_updates(batch: DataFrame, epoch_id: int) -> None:
-        merge_into(spark, table_path, batch, COUNT_KEY, resolve, f"epoch-{epoch_id}", buckets)
+        merge_into(spark, table_path, batch, COUNT_KEY, resolve, batch_tag(spark, checkpoint_path, epoch_id), buckets)
 
     writer = (
         counts.writeStream.outputMode("update")
