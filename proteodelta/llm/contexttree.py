@@ -35,7 +35,7 @@ from proteodelta.llm.tokens import slices, split_words
 from proteodelta.sources.storage import materialize
 
 DEPTH = 6
-SHARE_BITS = 20
+SHARE_BITS = 17
 TAIL = 2
 #: Bytes of text in a chunk, about.
 CHUNK_BYTES = 16 << 20
@@ -44,11 +44,14 @@ END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(
 
 
 class Tree(NamedTuple):
-    """Per depth: sorted nodes (context and leading bits of the byte), chance of a one, weight of the depth."""
+    """Per depth: sorted nodes (context and leading bits of the byte) and the chance of a one.
+
+    The chance is the mixture over this and all lesser depths, for a decision that
+    has no deeper context in the tree.
+    """
 
     nodes: list[np.ndarray]
     one: list[np.ndarray]
-    weight: list[np.ndarray]
 
 
 class Tokens(NamedTuple):
@@ -123,14 +126,17 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
     nodes, zeros, ones = [], [], []
     for grams, counts in levels:
         context, byte = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
-        # The byte's leading bits behind a one name the decision within the byte.
-        keys = np.concatenate([context | (byte | np.uint64(256)) >> np.uint64(8 - i) for i in range(8)])
-        bit = np.concatenate([byte >> np.uint64(7 - i) & np.uint64(1) for i in range(8)]).astype(np.int64)
-        many = np.tile(counts, 8)
-        key, total = _summed(keys, many)
-        nodes.append(key)
-        ones.append(_summed(keys, many * bit)[1].astype(float))
-        zeros.append(total - ones[-1])
+        parts = []
+        for i in range(8):
+            # The byte's leading bits behind a one name the decision within the byte.
+            key = context | (byte | np.uint64(256)) >> np.uint64(8 - i)
+            bit = (byte >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
+            parts.append((*_summed(key, counts), _summed(key, counts * bit)[1]))
+        key, total, one = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(key)
+        nodes.append(key[order])
+        ones.append(one[order].astype(float))
+        zeros.append(total[order] - ones[-1])
     one = [(b + 0.5) / (a + b + 1) for a, b in zip(zeros, ones, strict=True)]
     weight = [np.ones(len(n)) for n in nodes]
     below = None
@@ -148,7 +154,14 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
             weight[d] = np.where(split, 1 / (1 + np.exp(np.clip(deeper - own, -700, 700))), 1.0)
             coded = np.where(split, np.logaddexp(own, deeper) - math.log(2), own)
         below = nodes[d], coded, zeros[d], ones[d]
-    return Tree(nodes, one, weight)
+    # From the root down, add up what the lesser depths contribute.
+    fixed, left, mixed = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
+    for d, node in enumerate(nodes):
+        if d:
+            at = np.searchsorted(nodes[d - 1], node & np.uint64((1 << (8 * d)) - 1))
+            fixed, left = (fixed + left * weight[d - 1] * one[d - 1])[at], (left * (1 - weight[d - 1]))[at]
+        mixed.append(fixed + left * one[d])
+    return Tree(nodes, mixed)
 
 
 def gram_scores(tree: Tree, grams: np.ndarray) -> np.ndarray:
@@ -157,17 +170,15 @@ def gram_scores(tree: Tree, grams: np.ndarray) -> np.ndarray:
     for i in range(8):
         prefix = (byte | np.uint64(256)) >> np.uint64(8 - i)
         chance = np.full(len(grams), 0.5)
-        deeper = np.zeros(len(grams), bool)
+        todo = np.arange(len(grams))
         for d in range(len(tree.nodes) - 1, -1, -1):
-            if not len(tree.nodes[d]):
+            if not len(tree.nodes[d]) or not len(todo):
                 continue
-            mask = np.uint64((1 << (8 * (d + 1))) - 256)
-            key = grams & mask | prefix
+            key = grams[todo] & np.uint64((1 << (8 * (d + 1))) - 256) | prefix[todo]
             at = np.minimum(np.searchsorted(tree.nodes[d], key), len(tree.nodes[d]) - 1)
             there = tree.nodes[d][at] == key
-            share = np.where(deeper, tree.weight[d][at], 1.0)
-            chance = np.where(there, share * tree.one[d][at] + (1 - share) * chance, chance)
-            deeper |= there
+            chance[todo[there]] = tree.one[d][at[there]]
+            todo = todo[~there]
         out += np.log10(np.where(byte >> np.uint64(7 - i) & np.uint64(1) == 1, chance, 1 - chance))
     return out
 
