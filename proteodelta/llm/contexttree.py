@@ -83,10 +83,17 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(starts, codes, distinct, hashes, named, place)
 
 
+def depth_mask(depth: int) -> int:
+    """The bits of a gram that belong to its byte and the last ``depth`` bytes before it."""
+    return (1 << 8 * (DEPTH + 1)) - (1 << 8 * (DEPTH + 1 - depth)) | 255
+
+
 def byte_grams(pairs: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """(gram, pair number) of each byte of the words and their terminators.
 
-    A gram is the byte below its DEPTH predecessors, with zeros before the lead.
+    A gram is the byte below its DEPTH predecessors, the latest on top, with zeros
+    before the lead. So sorted grams are nearly in order at every depth, which
+    makes looking them up fast.
     """
     data = np.frombuffer(b"".join([lead + word + b" " for lead, word in pairs]), np.uint8).astype(np.uint64)
     skip = np.array([len(lead) for lead, _ in pairs], np.int64)
@@ -95,7 +102,7 @@ def byte_grams(pairs: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray
     inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = data.copy()
     for k in range(1, DEPTH + 1):
-        grams[k:] |= np.where(inside[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
+        grams[k:] |= np.where(inside[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - k))
     own = inside >= skip[owner]
     return grams[own], owner[own]
 
@@ -145,8 +152,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
         coded = own
         if below is not None:
             keys, logs, a, b = below
-            mask = np.uint64((1 << (8 * (d + 1))) - 1)
-            at = np.searchsorted(nodes[d], keys & mask)
+            at = np.searchsorted(nodes[d], keys & np.uint64(depth_mask(d)))
             deeper, child_a, child_b = (np.bincount(at, x, len(own)) for x in (logs, a, b))
             # Data whose deeper context was left out counts as one more child.
             deeper += _log_estimate(np.maximum(zeros[d] - child_a, 0), np.maximum(ones[d] - child_b, 0))
@@ -158,7 +164,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
     fixed, left, mixed = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
     for d, node in enumerate(nodes):
         if d:
-            at = np.searchsorted(nodes[d - 1], node & np.uint64((1 << (8 * d)) - 1))
+            at = np.searchsorted(nodes[d - 1], node & np.uint64(depth_mask(d - 1)))
             fixed, left = (fixed + left * weight[d - 1] * one[d - 1])[at], (left * (1 - weight[d - 1]))[at]
         mixed.append(fixed + left * one[d])
     return Tree(nodes, mixed)
@@ -174,7 +180,7 @@ def gram_scores(tree: Tree, grams: np.ndarray) -> np.ndarray:
         for d in range(len(tree.nodes) - 1, -1, -1):
             if not len(tree.nodes[d]) or not len(todo):
                 continue
-            key = grams[todo] & np.uint64((1 << (8 * (d + 1))) - 256) | prefix[todo]
+            key = grams[todo] & np.uint64(depth_mask(d) - 255) | prefix[todo]
             at = np.minimum(np.searchsorted(tree.nodes[d], key), len(tree.nodes[d]) - 1)
             there = tree.nodes[d][at] == key
             chance[todo[there]] = tree.one[d][at[there]]
@@ -207,7 +213,7 @@ def learn_tree(texts: DataFrame, text_col: str = "text") -> Tree:
     least = (grams.agg(F.sum("n")).first()[0] or 0) / float(1 << SHARE_BITS)
     levels = []
     for d in range(DEPTH + 1):
-        level = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(depth_mask(d))).alias("gram")).agg(F.sum("n").alias("n"))
         context = F.shiftright("gram", 8).alias("context")
         kept = level.groupBy(context).agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("next"))
         found = kept.where(F.col("total") >= least).select(F.inline("next")).toPandas()
@@ -235,9 +241,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(max(1, math.ceil(total / CHUNK_BYTES)))))
 
     def count(chunk: pa.Table) -> pa.Table:
-        tokens = _table_tokens(chunk)
-        given = np.repeat(chunk.column("training").to_numpy(), np.diff(tokens.starts))
-        hashes, times = _summed(tokens.hashes, np.bincount(tokens.codes, given, len(tokens.hashes)).astype(np.int64))
+        words = split_words(pa.concat_arrays(chunk.column("text").chunks))
+        training = chunk.column("training").to_numpy()
+        times = np.bincount(words.codes, np.repeat(training, np.diff(words.starts)), len(words.distinct))
+        hashes, times = _summed(np.append(words.hashes(lower=True).view(np.int64), np.int64(END)), np.append(times, training.sum()).astype(np.int64))
         number = np.full(len(hashes), chunk.column("chunk")[0].as_py())
         return pa.table({"hash": hashes, "chunk": number, "n": times})
 
