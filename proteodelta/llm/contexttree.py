@@ -39,6 +39,10 @@ SHARE_BITS = 17
 TAIL = 2
 #: Bytes of text in a chunk, about.
 CHUNK_BYTES = 16 << 20
+#: Distinct words with their leads whose bytes are in memory at a time.
+BLOCK_PAIRS = 1 << 17
+#: Counted grams that a task holds before it passes them on.
+HELD_GRAMS = 4 << 20
 #: Stands for the end of a text among the words.
 END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(b" end ") >> 63 else 0)
 
@@ -173,40 +177,61 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
 def gram_scores(tree: Tree, grams: np.ndarray) -> np.ndarray:
     """log10 probability of each gram's byte after its context."""
     byte, out = grams & np.uint64(255), np.zeros(len(grams))
+    # A context that lacks a byte's first bits lacks all of the byte, so no bit looks deeper than the one before.
+    deepest = np.full(len(grams), len(tree.nodes) - 1)
     for i in range(8):
         prefix = (byte | np.uint64(256)) >> np.uint64(8 - i)
-        chance = np.full(len(grams), 0.5)
-        todo = np.arange(len(grams))
+        chance, missing = np.full(len(grams), 0.5), np.ones(len(grams), bool)
         for d in range(len(tree.nodes) - 1, -1, -1):
+            todo = np.flatnonzero(missing & (deepest >= d))
             if not len(tree.nodes[d]) or not len(todo):
                 continue
             key = grams[todo] & np.uint64(depth_mask(d) - 255) | prefix[todo]
             at = np.minimum(np.searchsorted(tree.nodes[d], key), len(tree.nodes[d]) - 1)
             there = tree.nodes[d][at] == key
-            chance[todo[there]] = tree.one[d][at[there]]
-            todo = todo[~there]
+            found = todo[there]
+            chance[found], missing[found], deepest[found] = tree.one[d][at[there]], False, d
+        deepest[missing] = -1
         out += np.log10(np.where(byte >> np.uint64(7 - i) & np.uint64(1) == 1, chance, 1 - chance))
     return out
 
 
 def pair_scores(tree: Tree, pairs: list[tuple[bytes, bytes]]) -> np.ndarray:
     """log10 probability of each word with its terminator, after its lead."""
-    grams, owner = byte_grams(pairs)
-    distinct, place = np.unique(grams, return_inverse=True)
-    return np.bincount(owner, gram_scores(tree, distinct)[place], len(pairs))
+    scores = [np.empty(0)]
+    for at in range(0, len(pairs), BLOCK_PAIRS):
+        block = pairs[at : at + BLOCK_PAIRS]
+        grams, owner = byte_grams(block)
+        distinct, place = np.unique(grams, return_inverse=True)
+        scores.append(np.bincount(owner, gram_scores(tree, distinct)[place], len(block)))
+    return np.concatenate(scores)
+
+
+def count_grams(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of the tokens, in order, and how often each occurs."""
+    times, parts = np.bincount(tokens.place), [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for at in range(0, len(tokens.pairs), BLOCK_PAIRS):
+        grams, owner = byte_grams(tokens.pairs[at : at + BLOCK_PAIRS])
+        parts.append(_summed(grams, times[at + owner]))
+    return _summed(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def learn_tree(texts: DataFrame, text_col: str = "text") -> Tree:
     """The weighted tree of all texts; null and empty texts are an end only."""
 
+    def summed_batch(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, counts = _summed(*map(np.concatenate, zip(*held, strict=True)))
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in slices(batches, "text"):
-            tokens = tokens_of(batch.column("text"))
-            grams, owner = byte_grams(tokens.pairs)
-            new = _summed(grams, np.bincount(tokens.place)[owner])
-            keys, counts = _summed(*map(np.concatenate, zip((keys, counts), new, strict=True)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["gram", "n"])
+            held.append(count_grams(tokens_of(batch.column("text"))))
+            if sum(len(grams) for grams, _ in held) > HELD_GRAMS:
+                yield summed_batch(held)
+                held = []
+        if held:
+            yield summed_batch(held)
 
     rows = texts.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "gram long, n long")
     grams = materialize(rows.groupBy("gram").agg(F.sum("n").alias("n")))
