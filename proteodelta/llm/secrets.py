@@ -13,8 +13,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -56,9 +58,11 @@ def spans_of(text: str | None, encoding: tiktoken.Encoding, chars_per_token: flo
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
+    starts = sorted(start for _, start, _ in found)
+    ends = list(accumulate((end for _, _, end in sorted(found, key=lambda x: x[1])), max))
     for m in _CANDIDATE.finditer(text):
-        inside = any(start < m.end() and m.start() < end for _, start, end in known)
+        before = bisect_left(starts, m.end())
+        inside = before > 0 and m.start() < ends[before - 1]
         if not inside and not _DIGEST.fullmatch(m[0]) and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
