@@ -20,7 +20,7 @@ _QUOTED = r"^\s*>"
 
 def _hash(lines: Column) -> Column:
     """Column: a hash of lines regardless of case and white space; null without words."""
-    text = F.lower(F.regexp_replace(F.array_join(lines, " "), r"\s+|\s*(?=>)|(?<=>)\s*", ""))
+    text = F.lower(F.regexp_replace(F.array_join(lines, " "), r"\s+", ""))
     return F.when(text != "", F.sha2(text, 256))
 
 
