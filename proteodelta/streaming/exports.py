@@ -112,10 +112,9 @@ def stream_de_results(
         tag = batch_tag(spark, checkpoint_path, epoch_id)
         upsert_current(spark, current_path, batch, tag=tag, buckets=buckets)
         keys = batch.select(*DE_KEY).distinct().withColumn("bucket", bucket_of(DE_KEY, buckets))
-        current_table = spark.read.parquet(current_path)
-        touched = current_table.join(keys.select("bucket").distinct(), "bucket", "left_semi").join(
-            keys.drop("bucket"), DE_KEY, "left_semi"
-        )
+        # Bucket numbers are few; as a plain filter they keep the other partitions from being read.
+        numbers = [row[0] for row in keys.select("bucket").distinct().collect()]
+        touched = spark.read.parquet(current_path).where(F.col("bucket").isin(numbers)).join(keys.drop("bucket"), DE_KEY, "left_semi")
         results = differential_expression(current_rows(touched.select(*RAW_COLUMNS)))
         # A key's statistics are a function of its current row, so replacing
         # the stored ones by the recomputed ones is idempotent.

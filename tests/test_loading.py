@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from proteodelta.sources import storage
 from proteodelta.sources.current import current_rows, read_current_table, upsert_current
 from proteodelta.sources.tables import InputValidationError, read_abundance
 from proteodelta.streaming import exports
@@ -75,3 +76,23 @@ def test_stream_restart_loses_and_doubles_nothing(spark):
     assert got == {(1, "P1"): "f2.csv", (1, "P2"): "f1.csv", (2, "P1"): "f3.csv"}
     counts = {(r["study_id"], r["day"].isoformat()): r["rows"] for r in exports.read_table(spark, f"{work}/counts").collect()}
     assert counts == {(1, "2025-01-01"): 3, (1, "2025-01-02"): 1, (2, "2025-01-03"): 1}
+
+
+@pytest.mark.parametrize("step", ["write_text", "delete_tree"])
+def test_stopped_merge_is_replayed_and_a_new_checkpoint_keeps_all_keys(spark, monkeypatch, step):
+    work = tempfile.mkdtemp(prefix="stream-stop-test-")
+    rows = raw_rows()
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    spark.createDataFrame(rows[:3], COLUMNS).coalesce(1).write.parquet(f"{work}/first")
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, step, stop)
+        with pytest.raises(Exception, match="stopped"):
+            exports.stream_current_upsert(spark, f"{work}/first", f"{work}/current", f"{work}/ckpt", buckets=4)
+    exports.stream_current_upsert(spark, f"{work}/first", f"{work}/current", f"{work}/ckpt", buckets=4)
+    spark.createDataFrame(rows[3:], COLUMNS).coalesce(1).write.parquet(f"{work}/second")
+    exports.stream_current_upsert(spark, f"{work}/second", f"{work}/current", f"{work}/new-ckpt", buckets=4)
+    got = {(r["study_id"], r["protein_id"]): r["source_file"] for r in read_current_table(spark, f"{work}/current").collect()}
+    assert got == {(1, "P1"): "f2.csv", (1, "P2"): "f1.csv", (2, "P1"): "f3.csv"}
