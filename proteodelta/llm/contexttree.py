@@ -1,22 +1,19 @@
 """Score texts with a byte-level language model by context-tree weighting.
 
-A text is read as lower-case words, each closed by a terminator, and one empty
-word at the end. Every byte is eight binary decisions. For each decision the
-tree holds Krichevsky-Trofimov estimates in the context of the last 0 to
-``DEPTH`` bytes, and context-tree weighting mixes them across all
-depths by how well each has coded the corpus. The result is a proper
-probability, given as log10 and as code length per byte.
-
-A context reaches back over the word and the last ``TAIL`` bytes of the word
-before it, so a word costs the same after all words of one ending: tasks score
-each distinct pair of ending and word once. The tree is counted over all training texts;
-contexts with less than one in ``2 ** SHARE_BITS`` of the training bytes leave
-their data to the next shorter context, which bounds the tree that is broadcast
-at that many contexts for each depth.
-
-A word-frequency baseline comes along for comparison. Its vocabulary grows with
-the corpus and is not broadcast: texts are gathered into chunks, and each chunk
-is joined with the counts of its own distinct words.
+A text is read as lower-case words with a space behind each, and one more space
+at its end. Every byte is eight binary decisions. For each decision the tree
+holds Krichevsky-Trofimov estimates in the context of the last 0 to ``DEPTH``
+bytes, and context-tree weighting mixes them across all depths by how well each
+has coded the corpus. The result is a proper probability, given as log10 and as
+code length per byte. A context reaches back over the word and ``TAIL`` more
+letters before it.
+
+The tree keeps every context of the training texts, so it grows with the corpus
+and is never gathered in one place. Its branches, one for each pair of last
+bytes, are weighted in many tasks; only the two upper levels, at most 65,536
+decisions, go through the driver. Texts are gathered into chunks, and each chunk
+is joined with the scores of its own distinct grams and the counts of its own
+distinct words. The counts give a word-frequency baseline for comparison.
 """
 
 from __future__ import annotations
@@ -27,88 +24,97 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proteodelta.llm.tokens import slices, split_words
-from proteodelta.sources.storage import materialize
+from proteodelta.llm.tokens import split_words
+from proteodelta.sources.storage import materialize, scratch_path
 
 DEPTH = 6
-SHARE_BITS = 17
 TAIL = 2
+#: Depth from which the tree is split into branches.
+BRANCH = 2
 #: Bytes of text in a chunk, about.
-CHUNK_BYTES = 16 << 20
-#: Distinct words with their leads whose bytes are in memory at a time.
-BLOCK_PAIRS = 1 << 17
-#: Counted grams that a task holds before it passes them on.
-HELD_GRAMS = 4 << 20
+CHUNK_BYTES = 32 << 20
+#: Bytes whose grams are in memory at a time.
+BLOCK_BYTES = 2 << 20
+#: Distinct grams in a task that weights branches, about.
+BRANCH_GRAMS = 1 << 19
 #: Stands for the end of a text among the words.
 END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(b" end ") >> 63 else 0)
 
 
-class Tree(NamedTuple):
-    """Per depth: sorted nodes (context and leading bits of the byte) and the chance of a one.
+class Bytes(NamedTuple):
+    """Texts as the bytes that are coded: text i ends before ends[i], where the next one starts."""
+
+    data: np.ndarray
+    ends: np.ndarray
 
-    The chance is the mixture over this and all lesser depths, for a decision that
-    has no deeper context in the tree.
-    """
 
-    nodes: list[np.ndarray]
-    one: list[np.ndarray]
+class Nodes(NamedTuple):
+    """The decisions of one depth on one bit: counts, log estimate, and where they hang."""
 
+    of_gram: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    first: np.ndarray
 
-class Tokens(NamedTuple):
-    """Texts as words and one end each: text i holds codes[starts[i]:starts[i + 1]]."""
+    @property
+    def one(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
 
-    starts: np.ndarray
-    codes: np.ndarray
-    distinct: list[bytes]
-    hashes: np.ndarray
-    #: Distinct (lead, word), and the place of each token among them.
-    pairs: list[tuple[bytes, bytes]]
-    place: np.ndarray
 
+class Top(NamedTuple):
+    """What the upper levels give each decision below them.
+
+    ``fixed`` is their share in the chance of a one, ``left`` the weight of deeper
+    levels, and ``alone`` the chance where the deeper levels know nothing.
+    """
 
-def tokens_of(texts: pa.Array) -> Tokens:
-    """Tokens of each text, in lower case, with what stands before each of them."""
-    words = split_words(texts)
-    distinct = [*map(bytes.lower, words.distinct.to_numpy(zero_copy_only=False)), b""]
-    codes = np.insert(words.codes, words.starts[1:], len(distinct) - 1)
-    starts = words.starts + np.arange(len(words.starts))
-    tails: dict[bytes, int] = {b"": 0}
-    tail = np.array([tails.setdefault(w[-TAIL:] + b" ", len(tails)) for w in distinct])
-    lead = np.concatenate([[0], tail[codes[:-1]]])[: len(codes)]
-    lead[starts[:-1]] = 0
-    pairs, place = np.unique(lead * len(distinct) + codes, return_inverse=True)
-    leads = list(tails)
-    named = [(leads[i], distinct[j]) for i, j in zip((pairs // len(distinct)).tolist(), (pairs % len(distinct)).tolist(), strict=True)]
-    hashes = np.append(words.hashes(lower=True).view(np.int64), np.int64(END))
-    return Tokens(starts, codes, distinct, hashes, named, place)
+    fixed: np.ndarray
+    left: np.ndarray
+    alone: np.ndarray
 
 
-def depth_mask(depth: int) -> int:
-    """The bits of a gram that belong to its byte and the last ``depth`` bytes before it."""
-    return (1 << 8 * (DEPTH + 1)) - (1 << 8 * (DEPTH + 1 - depth)) | 255
+def coded_bytes(texts: pa.Array) -> Bytes:
+    """Bytes of the texts in lower case, one space behind each word and one more behind each text."""
+    if not len(texts):
+        return Bytes(np.empty(0, np.uint8), np.empty(0, np.int64))
+    empty, spaces = (pa.scalar(x, pa.large_binary()) for x in (b"", b"  "))
+    padded = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), empty), empty, spaces)
+    offsets = np.frombuffer(padded.buffers()[1], np.int64)[padded.offset : padded.offset + len(padded) + 1]
+    lower = np.arange(256, dtype=np.uint8)
+    lower[ord("A") : ord("Z") + 1] += 32
+    lower[9:14] = 32
+    data = lower[np.frombuffer(padded.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+    kept = data != 32
+    kept[1:] |= kept[:-1].copy()
+    starts = offsets[:-1] - offsets[0]
+    kept[offsets[1:] - offsets[0] - 1] = True
+    return Bytes(data[kept], np.cumsum(np.add.reduceat(kept, starts, dtype=np.int64)))
 
 
-def byte_grams(pairs: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """(gram, pair number) of each byte of the words and their terminators.
+def gram_blocks(text: Bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """(place of the first byte, gram of each byte), block by block.
 
     A gram is the byte below its DEPTH predecessors, the latest on top, with zeros
-    before the lead. So sorted grams are nearly in order at every depth, which
-    makes looking them up fast.
+    where the context has ended.
     """
-    data = np.frombuffer(b"".join([lead + word + b" " for lead, word in pairs]), np.uint8).astype(np.uint64)
-    skip = np.array([len(lead) for lead, _ in pairs], np.int64)
-    sizes = skip + np.array([len(word) + 1 for _, word in pairs], np.int64)
-    owner = np.repeat(np.arange(len(pairs)), sizes)
-    inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = data.copy()
-    for k in range(1, DEPTH + 1):
-        grams[k:] |= np.where(inside[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - k))
-    own = inside >= skip[owner]
-    return grams[own], owner[own]
+    for at in range(0, len(text.data), BLOCK_BYTES):
+        start = max(0, at - DEPTH - TAIL - 1)
+        data = text.data[start : at + BLOCK_BYTES].astype(np.uint64)
+        place = np.arange(len(data))
+        oldest = np.zeros(len(data), np.int64)
+        oldest[1:] = np.where(data[:-1] == 32, place[1:] - TAIL - 1, 0)
+        begins = text.ends[np.searchsorted(text.ends, start) : np.searchsorted(text.ends, start + len(data))] - start
+        oldest[begins] = begins
+        reach = place - np.maximum.accumulate(oldest)
+        grams = data.copy()
+        for k in range(1, DEPTH + 1):
+            grams[k:] |= np.where(reach[k:] >= k, data[:-k], np.uint64(0)) << np.uint64(8 * (DEPTH + 1 - k))
+        yield at, grams[at - start :]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +124,36 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of the texts, in order, and how often each occurs."""
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    parts += [np.unique(grams, return_counts=True) for _, grams in gram_blocks(coded_bytes(texts))]
+    return _summed(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def text_scores(texts: pa.Array, known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 probability, bytes) of each text, from the scores of all its grams in order."""
+    text = coded_bytes(texts)
+    total, begins = np.zeros(len(texts)), np.concatenate([[0], text.ends])
+    for at, grams in gram_blocks(text):
+        codes = pa.array(grams).dictionary_encode()
+        distinct = codes.dictionary.to_numpy()
+        order = np.argsort(distinct)  # Sorted lookups stay in the processor's cache.
+        value = np.empty(len(distinct))
+        value[order] = scores[np.searchsorted(known, distinct[order])]
+        each = value[codes.indices.to_numpy()]
+        inside = slice(np.searchsorted(text.ends, at, "right"), np.searchsorted(text.ends, at + len(grams)) + 1)
+        total[inside] += np.add.reduceat(each, np.maximum(begins[inside] - at, 0))
+    return total, np.diff(begins)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, after moving x up by 8."""
-    shift = np.zeros_like(x)
+    shift = np.ones_like(x)
     for k in range(8):
-        shift += np.log(x + k)
+        shift *= x + k
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -132,118 +161,118 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """Weight the tree from (gram, count) per depth, deepest contexts first to the root."""
-    nodes, zeros, ones = [], [], []
-    for grams, counts in levels:
-        context, byte = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
+def _weighted(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log probability of both halves, share of the own estimate in it)."""
+    return np.logaddexp(own, deeper) - math.log(2), 1 / (1 + np.exp(np.clip(deeper - own, -700, 700)))
+
+
+class Branches:
+    """The levels from BRANCH down of the contexts whose grams are given, each gram once."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        order = np.argsort(grams)
+        #: Per depth, the deepest first: grams cut to the depth, their counts, and where the level before hangs.
+        self.levels = [(grams[order], counts[order].astype(float), np.empty(0, np.int64))]
+        for depth in range(DEPTH - 1, BRANCH - 1, -1):
+            below, n, _ = self.levels[-1]
+            mask = np.uint64((1 << 8 * (DEPTH + 1)) - (1 << 8 * (DEPTH + 1 - depth)) | 255)
+            cut, up = np.unique(below & mask, return_inverse=True)
+            self.levels.append((cut, np.bincount(up, n, len(cut)), up))
+        self.order = order
+
+    def weigh(self, bit: int) -> tuple[list[Nodes], list[np.ndarray], np.ndarray, np.ndarray]:
+        """(nodes per depth, own shares per depth, log probability and upper decision of the last depth's nodes)."""
+        nodes, shares, coded = [], [], np.empty(0)
+        for grams, counts, up in self.levels:
+            # Sorted grams with equal context and equal leading bits of the byte stand together.
+            decision = grams >> np.uint64(8 - bit)
+            new = np.concatenate([[True], decision[1:] != decision[:-1]])
+            of_gram = np.cumsum(new) - 1
+            is_one = (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
+            total, ones = np.bincount(of_gram, counts), np.bincount(of_gram, counts * is_one)
+            level = Nodes(of_gram, total - ones, ones, np.flatnonzero(new))
+            own = _log_estimate(level.zeros, level.ones)
+            if nodes:
+                parents = of_gram[up[nodes[-1].first]]
+                coded, share = _weighted(own, np.bincount(parents, coded, len(own)))
+            else:
+                coded, share = own, np.ones(len(own))
+            nodes.append(level)
+            shares.append(share)
+        return nodes, shares, coded, upper_decision(self.levels[-1][0][nodes[-1].first], bit)
+
+    def summary(self) -> tuple[np.ndarray, ...]:
+        """(upper decision, log probability below it, zeros, ones)."""
         parts = []
-        for i in range(8):
-            # The byte's leading bits behind a one name the decision within the byte.
-            key = context | (byte | np.uint64(256)) >> np.uint64(8 - i)
-            bit = (byte >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
-            parts.append((*_summed(key, counts), _summed(key, counts * bit)[1]))
-        key, total, one = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(key)
-        nodes.append(key[order])
-        ones.append(one[order].astype(float))
-        zeros.append(total[order] - ones[-1])
-    one = [(b + 0.5) / (a + b + 1) for a, b in zip(zeros, ones, strict=True)]
-    weight = [np.ones(len(n)) for n in nodes]
-    below = None
-    for d in range(len(levels) - 1, -1, -1):
-        own = _log_estimate(zeros[d], ones[d])
-        coded = own
-        if below is not None:
-            keys, logs, a, b = below
-            at = np.searchsorted(nodes[d], keys & np.uint64(depth_mask(d)))
-            deeper, child_a, child_b = (np.bincount(at, x, len(own)) for x in (logs, a, b))
-            # Data whose deeper context was left out counts as one more child.
-            deeper += _log_estimate(np.maximum(zeros[d] - child_a, 0), np.maximum(ones[d] - child_b, 0))
-            split = np.bincount(at, minlength=len(own)) > 0
-            weight[d] = np.where(split, 1 / (1 + np.exp(np.clip(deeper - own, -700, 700))), 1.0)
-            coded = np.where(split, np.logaddexp(own, deeper) - math.log(2), own)
-        below = nodes[d], coded, zeros[d], ones[d]
-    # From the root down, add up what the lesser depths contribute.
-    fixed, left, mixed = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-    for d, node in enumerate(nodes):
-        if d:
-            at = np.searchsorted(nodes[d - 1], node & np.uint64(depth_mask(d - 1)))
-            fixed, left = (fixed + left * weight[d - 1] * one[d - 1])[at], (left * (1 - weight[d - 1]))[at]
-        mixed.append(fixed + left * one[d])
-    return Tree(nodes, mixed)
-
-
-def gram_scores(tree: Tree, grams: np.ndarray) -> np.ndarray:
-    """log10 probability of each gram's byte after its context."""
-    byte, out = grams & np.uint64(255), np.zeros(len(grams))
-    # A context that lacks a byte's first bits lacks all of the byte, so no bit looks deeper than the one before.
-    deepest = np.full(len(grams), len(tree.nodes) - 1)
-    for i in range(8):
-        prefix = (byte | np.uint64(256)) >> np.uint64(8 - i)
-        chance, missing = np.full(len(grams), 0.5), np.ones(len(grams), bool)
-        for d in range(len(tree.nodes) - 1, -1, -1):
-            todo = np.flatnonzero(missing & (deepest >= d))
-            if not len(tree.nodes[d]) or not len(todo):
-                continue
-            key = grams[todo] & np.uint64(depth_mask(d) - 255) | prefix[todo]
-            at = np.minimum(np.searchsorted(tree.nodes[d], key), len(tree.nodes[d]) - 1)
-            there = tree.nodes[d][at] == key
-            found = todo[there]
-            chance[found], missing[found], deepest[found] = tree.one[d][at[there]], False, d
-        deepest[missing] = -1
-        out += np.log10(np.where(byte >> np.uint64(7 - i) & np.uint64(1) == 1, chance, 1 - chance))
-    return out
-
-
-def pair_scores(tree: Tree, pairs: list[tuple[bytes, bytes]]) -> np.ndarray:
-    """log10 probability of each word with its terminator, after its lead."""
-    scores = [np.empty(0)]
-    for at in range(0, len(pairs), BLOCK_PAIRS):
-        block = pairs[at : at + BLOCK_PAIRS]
-        grams, owner = byte_grams(block)
-        distinct, place = np.unique(grams, return_inverse=True)
-        scores.append(np.bincount(owner, gram_scores(tree, distinct)[place], len(block)))
-    return np.concatenate(scores)
-
-
-def count_grams(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams of the tokens, in order, and how often each occurs."""
-    times, parts = np.bincount(tokens.place), [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-    for at in range(0, len(tokens.pairs), BLOCK_PAIRS):
-        grams, owner = byte_grams(tokens.pairs[at : at + BLOCK_PAIRS])
-        parts.append(_summed(grams, times[at + owner]))
-    return _summed(*map(np.concatenate, zip(*parts, strict=True)))
+        for bit in range(8):
+            nodes, _, coded, upper = self.weigh(bit)
+            keys, place = np.unique(upper, return_inverse=True)
+            parts.append((keys, *(np.bincount(place, x) for x in (coded, nodes[-1].zeros, nodes[-1].ones))))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def scores(self, top: Top) -> np.ndarray:
+        """log10 probability of each given gram's byte after its context."""
+        grams = self.levels[0][0]
+        out = np.zeros(len(grams))
+        for bit in range(8):
+            nodes, shares, _, upper = self.weigh(bit)
+            fixed, left, alone = (x[upper] for x in top)
+            for i in range(len(nodes) - 1, -1, -1):
+                level = nodes[i]
+                # A context that the training texts lack leaves the decision to the next shorter one.
+                alone = np.where(level.zeros + level.ones > 0, fixed + left * level.one, alone)
+                fixed, left = fixed + left * shares[i] * level.one, left * (1 - shares[i])
+                if i:
+                    hang = level.of_gram[self.levels[i][2][nodes[i - 1].first]]
+                    fixed, left, alone = fixed[hang], left[hang], alone[hang]
+            chance = alone[nodes[0].of_gram]
+            out += np.log10(np.where(grams >> np.uint64(7 - bit) & np.uint64(1) == 1, chance, 1 - chance))
+        given = np.empty(len(out))
+        given[self.order] = out
+        return given
+
+
+def upper_decision(grams: np.ndarray, bit: int) -> np.ndarray:
+    """The last byte of the context, and the byte's leading bits behind a one."""
+    byte = grams & np.uint64(255) | np.uint64(256)
+    return (grams >> np.uint64(8 * DEPTH) << np.uint64(8) | byte >> np.uint64(8 - bit)).astype(np.int64)
+
+
+def weigh_top(upper: np.ndarray, deeper: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Top:
+    """Weight the levels without context and with one byte of it."""
+    deeper, zeros, ones = (np.bincount(upper, x, 1 << 16) for x in (deeper, zeros, ones))
+    coded, share = _weighted(_log_estimate(zeros, ones), deeper)
+    a, b, below = (x.reshape(256, 256).sum(0) for x in (zeros, ones, coded))
+    root = np.tile((b + 0.5) / (a + b + 1), 256)
+    root_share = np.tile(_weighted(_log_estimate(a, b), below)[1], 256)
+    one = (ones + 0.5) / (zeros + ones + 1)
+    fixed, left = root_share * root, 1 - root_share
+    alone = np.where(zeros + ones > 0, fixed + left * one, root)
+    return Top(fixed + left * share * one, left * (1 - share), alone)
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """(key, value): log10 probability of each gram's byte, from (key, n) with each gram once.
+
+    ``n`` counts the gram in training texts and may be 0.
+    """
+    tasks = max(1, math.ceil(grams.count() / BRANCH_GRAMS))
+    branch = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH + 1 - BRANCH))), F.lit(tasks))
+    branches = grams.groupBy(branch.alias("branch"))
+
+    def read(rows: pa.Table) -> Branches:
+        return Branches(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
 
+    def summarise(rows: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("upper", "deeper", "zeros", "ones"), read(rows).summary(), strict=True)))
 
-def learn_tree(texts: DataFrame, text_col: str = "text") -> Tree:
-    """The weighted tree of all texts; null and empty texts are an end only."""
-
-    def summed_batch(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        grams, counts = _summed(*map(np.concatenate, zip(*held, strict=True)))
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in slices(batches, "text"):
-            held.append(count_grams(tokens_of(batch.column("text"))))
-            if sum(len(grams) for grams, _ in held) > HELD_GRAMS:
-                yield summed_batch(held)
-                held = []
-        if held:
-            yield summed_batch(held)
-
-    rows = texts.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "gram long, n long")
-    grams = materialize(rows.groupBy("gram").agg(F.sum("n").alias("n")))
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / float(1 << SHARE_BITS)
-    levels = []
-    for d in range(DEPTH + 1):
-        level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(depth_mask(d))).alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("gram", 8).alias("context")
-        kept = level.groupBy(context).agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("next"))
-        found = kept.where(F.col("total") >= least).select(F.inline("next")).toPandas()
-        levels.append(_summed(found["gram"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)))
-    return build_tree(levels)
+    def score(rows: pa.Table) -> pa.Table:
+        return pa.table({"key": rows.column("key"), "value": read(rows).scores(top.value)})
+
+    below = branches.applyInArrow(summarise, "upper long, deeper double, zeros double, ones double")
+    sums = below.groupBy("upper").agg(*(F.sum(c).alias(c) for c in ("deeper", "zeros", "ones"))).toPandas()
+    top = grams.sparkSession.sparkContext.broadcast(weigh_top(*(sums[c].to_numpy() for c in ("upper", "deeper", "zeros", "ones"))))
+    return branches.applyInArrow(score, "key long, value double")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,48 +280,68 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     ``training`` says which rows the models learn from (null: not). ``score`` is
     the tree's log10 probability of the text, ``bits_per_byte`` its code length
-    over the bytes of words and terminators. ``base_score`` is that of word
+    over the bytes that are coded. ``base_score`` is that of word
     frequencies with half a count added; tokens are the words and one end, and
     known tokens occur in training. Null and empty texts are an end only.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(rows.where("training")))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(max(1, math.ceil(total / CHUNK_BYTES)))))
 
     def count(chunk: pa.Table) -> pa.Table:
-        words = split_words(pa.concat_arrays(chunk.column("text").chunks))
-        training = chunk.column("training").to_numpy()
-        times = np.bincount(words.codes, np.repeat(training, np.diff(words.starts)), len(words.distinct))
-        hashes, times = _summed(np.append(words.hashes(lower=True).view(np.int64), np.int64(END)), np.append(times, training.sum()).astype(np.int64))
-        number = np.full(len(hashes), chunk.column("chunk")[0].as_py())
-        return pa.table({"hash": hashes, "chunk": number, "n": times})
-
-    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        tokens = _table_tokens(chunk)
-        order = np.argsort(counts.column("hash").to_numpy())
-        known, many = counts.column("hash").to_numpy()[order], counts.column("n").to_numpy()[order]
-        at = np.minimum(np.searchsorted(known, tokens.hashes), max(0, len(known) - 1))
-        many = np.where(known[at] == tokens.hashes, many[at], 0) if len(known) else np.zeros(len(tokens.hashes), np.int64)
-        size = np.array([len(word) + 1 for word in tokens.distinct])
-        per_token = np.log10(many + 0.5)[tokens.codes], pair_scores(tree.value, tokens.pairs)[tokens.place], (many > 0)[tokens.codes], size[tokens.codes]
-        base, tree_score, n_known, n_bytes = (np.add.reduceat(x, tokens.starts[:-1], dtype=float) for x in per_token)
+        texts, learnt = pa.concat_arrays(chunk.column("text").chunks), chunk.column("training").to_numpy()
+        words = split_words(texts)
+        times = np.bincount(words.codes, np.repeat(learnt, np.diff(words.starts)), len(words.distinct))
+        hashes, times = _summed(np.append(words.hashes(lower=True).view(np.int64), np.int64(END)), np.append(times, learnt.sum()).astype(np.int64))
+        seen, often = count_grams(texts.filter(pa.array(learnt)))
+        others, _ = count_grams(texts.filter(pa.array(~learnt)))
+        grams, often = _summed(np.concatenate([seen, others]), np.concatenate([often, np.zeros(len(others), np.int64)]))
+        keys = np.concatenate([hashes, grams.view(np.int64)])
+        number = np.full(len(keys), chunk.column("chunk")[0].as_py())
+        return pa.table({"key": keys, "is_gram": np.arange(len(keys)) >= len(hashes), "chunk": number, "n": np.concatenate([times, often])})
+
+    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), known.column("is_gram").to_numpy()
+        keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
+        order = np.argsort(keys[is_gram])
+        tree_score, n_bytes = text_scores(texts, keys[is_gram][order].view(np.uint64), values[is_gram][order])
+        words, order = split_words(texts), np.argsort(keys[~is_gram])
+        counted, often = np.append(keys[~is_gram][order], np.int64(0)), np.append(values[~is_gram][order], 0)
+        hashes = np.append(words.hashes(lower=True).view(np.int64), np.int64(END))
+        at = np.searchsorted(counted[:-1], hashes)
+        many = np.where(counted[at] == hashes, often[at], 0)
+        # Sums over the words of a text as differences, since a text may have none.
+        per_word = np.log10(many + 0.5)[words.codes], (many > 0)[words.codes]
+        logs, n_known = (np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[words.starts]) for x in per_word)
         new = np.zeros(chunk.num_rows, np.int64)
-        new[:1] = counts.column("own").to_numpy().sum()
-        columns = np.diff(tokens.starts), n_known.astype(np.int64), new, base, tree_score, n_bytes.astype(np.int64)
-        names = ["n_tokens", "n_known", "new_words", "log_counts", "score", "n_bytes"]
-        return pa.table([chunk.column("id"), chunk.column("training"), *map(pa.array, columns)], ["id", "training", *names])
-
-    seen = chunked.groupBy("chunk").applyInArrow(count, "hash long, chunk long, n long")
-    totals = seen.groupBy("hash").agg(F.sum("n").alias("n"), F.min("chunk").alias("first")).where("n > 0")
-    counts = seen.select("hash", "chunk").join(totals, "hash").select("chunk", "hash", "n", (F.col("chunk") == F.col("first")).cast("int").alias("own"))
+        new[:1] = known.column("own").to_numpy().sum()
+        columns = {
+            "n_tokens": np.diff(words.starts) + 1,
+            "n_known": n_known.astype(np.int64) + int(many[-1] > 0),
+            "new_words": new,
+            "log_counts": logs + np.log10(many[-1] + 0.5),
+            "score": tree_score,
+            "n_bytes": n_bytes,
+        }
+        return pa.table({"id": chunk.column("id"), "training": chunk.column("training"), **columns})
+
+    path = scratch_path(spark, "grams-and-words")
+    chunked.groupBy("chunk").applyInArrow(count, "key long, is_gram boolean, chunk long, n long").write.parquet(path)
+    seen = spark.read.parquet(path)
+    words, grams = seen.where("not is_gram"), seen.where("is_gram")
+    totals = words.groupBy("key").agg(F.sum("n").alias("value"), F.min("chunk").alias("first")).where("value > 0")
+    scores = gram_scores(materialize(grams.groupBy("key").agg(F.sum("n").alias("n"))))
+    own = (F.col("chunk") == F.col("first")).cast("int").alias("own")
+    known = (
+        words.select("key", "chunk", "is_gram").join(totals, "key").select("chunk", "key", "is_gram", F.col("value").cast("double"), own)
+    ).unionByName(grams.select("key", "chunk", "is_gram").join(scores, "key").select("chunk", "key", "is_gram", "value", F.lit(0).alias("own")))
     result = f"id {kind}, training boolean, n_tokens long, n_known long, new_words long, log_counts double, score double, n_bytes long"
-    scored = materialize(chunked.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, result))
+    scored = materialize(chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, result))
     # Each training word is new in one chunk only, so these sums count them all.
     corpus = scored.agg(F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.sum("new_words")).first()
     tokens, vocabulary = corpus[0] or 0, corpus[1] or 0
@@ -307,7 +356,3 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         "score",
         (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )
-
-
-def _table_tokens(chunk: pa.Table) -> Tokens:
-    return tokens_of(pa.concat_arrays(chunk.column("text").chunks))
