@@ -11,9 +11,10 @@ letters before it.
 The tree keeps every context of the training texts, so it grows with the corpus
 and is never gathered in one place. Its branches, one for each pair of last
 bytes, are weighted in many tasks; only the two upper levels, at most 65,536
-decisions, go through the driver. Texts are gathered into chunks, and each chunk
-is joined with the scores of its own distinct grams and the counts of its own
-distinct words. The counts give a word-frequency baseline for comparison.
+decisions, go through the driver. Texts are gathered into chunks. The scores of
+the ``COMMON_GRAMS`` most frequent grams are broadcast; each chunk is joined with
+those of its other grams and with the counts of its own distinct words. The
+counts give a word-frequency baseline for comparison.
 """
 
 from __future__ import annotations
@@ -37,11 +38,13 @@ TAIL = 2
 #: Depth from which the tree is split into branches.
 BRANCH = 2
 #: Bytes of text in a chunk, about.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 #: Bytes whose grams are in memory at a time.
 BLOCK_BYTES = 2 << 20
 #: Distinct grams in a task that weights branches, about.
 BRANCH_GRAMS = 1 << 19
+#: Most grams whose scores are broadcast, at 16 bytes each.
+COMMON_GRAMS = 1 << 21
 #: Stands for the end of a text among the words.
 END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(b" end ") >> 63 else 0)
 
@@ -252,7 +255,7 @@ def weigh_top(upper: np.ndarray, deeper: np.ndarray, zeros: np.ndarray, ones: np
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """(key, value): log10 probability of each gram's byte, from (key, n) with each gram once.
+    """(key, n, value): log10 probability of each gram's byte, from (key, n) with each gram once.
 
     ``n`` counts the gram in training texts and may be 0.
     """
@@ -267,12 +270,20 @@ def gram_scores(grams: DataFrame) -> DataFrame:
         return pa.table(dict(zip(("upper", "deeper", "zeros", "ones"), read(rows).summary(), strict=True)))
 
     def score(rows: pa.Table) -> pa.Table:
-        return pa.table({"key": rows.column("key"), "value": read(rows).scores(top.value)})
+        return pa.table({"key": rows.column("key"), "n": rows.column("n"), "value": read(rows).scores(top.value)})
 
     below = branches.applyInArrow(summarise, "upper long, deeper double, zeros double, ones double")
     sums = below.groupBy("upper").agg(*(F.sum(c).alias(c) for c in ("deeper", "zeros", "ones"))).toPandas()
     top = grams.sparkSession.sparkContext.broadcast(weigh_top(*(sums[c].to_numpy() for c in ("upper", "deeper", "zeros", "ones"))))
-    return branches.applyInArrow(score, "key long, value double")
+    return branches.applyInArrow(score, "key long, n long, value double")
+
+
+def common_grams(scores: DataFrame) -> Column:
+    """Column: whether a gram is frequent enough to be one of at most COMMON_GRAMS."""
+    magnitude = F.length(F.bin("n"))
+    sizes = scores.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
+    within = [r.magnitude for r, held in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if held <= COMMON_GRAMS]
+    return magnitude >= min(within, default=65)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -308,8 +319,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
         texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), known.column("is_gram").to_numpy()
         keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
-        order = np.argsort(keys[is_gram])
-        tree_score, n_bytes = text_scores(texts, keys[is_gram][order].view(np.uint64), values[is_gram][order])
+        grams, scores = (np.concatenate(x) for x in zip(common.value, (keys[is_gram], values[is_gram]), strict=True))
+        order = np.argsort(grams)
+        tree_score, n_bytes = text_scores(texts, grams[order].view(np.uint64), scores[order])
         words, order = split_words(texts), np.argsort(keys[~is_gram])
         counted, often = np.append(keys[~is_gram][order], np.int64(0)), np.append(values[~is_gram][order], 0)
         hashes = np.append(words.hashes(lower=True).view(np.int64), np.int64(END))
@@ -335,11 +347,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     seen = spark.read.parquet(path)
     words, grams = seen.where("not is_gram"), seen.where("is_gram")
     totals = words.groupBy("key").agg(F.sum("n").alias("value"), F.min("chunk").alias("first")).where("value > 0")
-    scores = gram_scores(materialize(grams.groupBy("key").agg(F.sum("n").alias("n"))))
+    scores = materialize(gram_scores(materialize(grams.groupBy("key").agg(F.sum("n").alias("n")))))
+    is_common = common_grams(scores)
+    held = scores.where(is_common).select("key", "value")
+    local = held.toPandas()
+    common = spark.sparkContext.broadcast((local["key"].to_numpy(np.int64), local["value"].to_numpy(float)))
+    rare = grams.select("key", "chunk", "is_gram").join(F.broadcast(held.select("key")), "key", "left_anti").join(scores.where(~is_common), "key")
     own = (F.col("chunk") == F.col("first")).cast("int").alias("own")
     known = (
         words.select("key", "chunk", "is_gram").join(totals, "key").select("chunk", "key", "is_gram", F.col("value").cast("double"), own)
-    ).unionByName(grams.select("key", "chunk", "is_gram").join(scores, "key").select("chunk", "key", "is_gram", "value", F.lit(0).alias("own")))
+    ).unionByName(rare.select("chunk", "key", "is_gram", "value", F.lit(0).alias("own")))
     result = f"id {kind}, training boolean, n_tokens long, n_known long, new_words long, log_counts double, score double, n_bytes long"
     scored = materialize(chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, result))
     # Each training word is new in one chunk only, so these sums count them all.
