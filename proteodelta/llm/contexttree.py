@@ -273,7 +273,7 @@ def gram_scores(grams: DataFrame) -> DataFrame:
         return pa.table({"key": rows.column("key"), "n": rows.column("n"), "value": read(rows).scores(top.value)})
 
     below = branches.applyInArrow(summarise, "upper long, deeper double, zeros double, ones double")
-    sums = below.groupBy("upper").agg(*(F.sum(c).alias(c) for c in ("deeper", "zeros", "ones"))).toPandas()
+    sums = below.groupBy("upper").agg(*(F.sum(c).alias(c) for c in ("deeper", "zeros", "ones"))).toArrow()
     top = grams.sparkSession.sparkContext.broadcast(weigh_top(*(sums[c].to_numpy() for c in ("upper", "deeper", "zeros", "ones"))))
     return branches.applyInArrow(score, "key long, n long, value double")
 
@@ -319,7 +319,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
         texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), known.column("is_gram").to_numpy()
         keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
-        grams, scores = (np.concatenate(x) for x in zip(common.value, (keys[is_gram], values[is_gram]), strict=True))
+        grams, scores = (np.concatenate([held[:-1], own]) for held, own in zip(common.value, (keys[is_gram], values[is_gram]), strict=True))
         order = np.argsort(grams)
         tree_score, n_bytes = text_scores(texts, grams[order].view(np.uint64), scores[order])
         words, order = split_words(texts), np.argsort(keys[~is_gram])
@@ -349,10 +349,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     totals = words.groupBy("key").agg(F.sum("n").alias("value"), F.min("chunk").alias("first")).where("value > 0")
     scores = materialize(gram_scores(materialize(grams.groupBy("key").agg(F.sum("n").alias("n")))))
     is_common = common_grams(scores)
-    held = scores.where(is_common).select("key", "value")
-    local = held.toPandas()
-    common = spark.sparkContext.broadcast((local["key"].to_numpy(np.int64), local["value"].to_numpy(float)))
-    rare = grams.select("key", "chunk", "is_gram").join(F.broadcast(held.select("key")), "key", "left_anti").join(scores.where(~is_common), "key")
+    held = scores.where(is_common).select("key", "value").toArrow().sort_by("key")
+    # Behind all keys stands one that no gram has, for lookups beyond the greatest.
+    common = spark.sparkContext.broadcast((np.append(held["key"].to_numpy(), np.int64(-1)), np.append(held["value"].to_numpy(), 0.0)))
+
+    def drop_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = common.value[0]
+        for batch in batches:
+            own = batch.column("key").to_numpy()
+            yield batch.filter(pa.array(keys[np.searchsorted(keys[:-1], own)] != own))
+
+    rare = grams.select("key", "chunk", "is_gram").mapInArrow(drop_common, "key long, chunk long, is_gram boolean").join(scores.where(~is_common), "key")
     own = (F.col("chunk") == F.col("first")).cast("int").alias("own")
     known = (
         words.select("key", "chunk", "is_gram").join(totals, "key").select("chunk", "key", "is_gram", F.col("value").cast("double"), own)
