@@ -12,9 +12,9 @@ The tree keeps every context of the training texts, so it grows with the corpus
 and is never gathered in one place. Its branches, one for each pair of last
 bytes, are weighted in many tasks; only the two upper levels, at most 65,536
 decisions, go through the driver. Texts are gathered into chunks. The scores of
-the ``COMMON_GRAMS`` most frequent grams are broadcast; each chunk is joined with
-those of its other grams and with the counts of its own distinct words. The
-counts give a word-frequency baseline for comparison.
+the ``COMMON_KEYS`` most frequent grams are broadcast, and each chunk is joined with
+those of its other grams. So are the counts of words, which give a word-frequency
+baseline for comparison.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ CHUNK_BYTES = 16 << 20
 BLOCK_BYTES = 2 << 20
 #: Distinct grams in a task that weights branches, about.
 BRANCH_GRAMS = 1 << 19
-#: Most grams whose scores are broadcast, at 16 bytes each.
-COMMON_GRAMS = 1 << 21
+#: Most grams, and most words, whose values are broadcast, at 16 bytes each.
+COMMON_KEYS = 1 << 21
 #: Stands for the end of a text among the words.
 END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(b" end ") >> 63 else 0)
 
@@ -278,14 +278,26 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return branches.applyInArrow(score, "key long, n long, value double")
 
 
-def common_grams(scores: DataFrame) -> Column:
-    """Column: whether a gram is frequent enough to be one of at most COMMON_GRAMS."""
+def is_common(values: DataFrame) -> Column:
+    """Column: whether a key's ``n`` is high enough to be one of at most COMMON_KEYS."""
     magnitude = F.length(F.bin("n"))
-    sizes = scores.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
-    within = [r.magnitude for r, held in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if held <= COMMON_GRAMS]
+    sizes = values.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
+    within = [r.magnitude for r, held in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if held <= COMMON_KEYS]
     return magnitude >= min(within, default=65)
 
 
+def sorted_values(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values; behind them a key with value 0, for lookups beyond the greatest."""
+    held = values.select("key", "value").toArrow().sort_by("key")
+    return np.append(held["key"].to_numpy(), np.int64(-1)), np.append(held["value"].to_numpy(), 0.0)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place of each wanted key among those of ``sorted_values``, whether it is there)."""
+    at = np.searchsorted(keys[:-1], wanted)
+    return at, keys[at] == wanted
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, training, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte) per row.
 
@@ -316,59 +328,50 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         number = np.full(len(keys), chunk.column("chunk")[0].as_py())
         return pa.table({"key": keys, "is_gram": np.arange(len(keys)) >= len(hashes), "chunk": number, "n": np.concatenate([times, often])})
 
-    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), known.column("is_gram").to_numpy()
-        keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
-        grams, scores = (np.concatenate([held[:-1], own]) for held, own in zip(common.value, (keys[is_gram], values[is_gram]), strict=True))
-        order = np.argsort(grams)
-        tree_score, n_bytes = text_scores(texts, grams[order].view(np.uint64), scores[order])
-        words, order = split_words(texts), np.argsort(keys[~is_gram])
-        counted, often = np.append(keys[~is_gram][order], np.int64(0)), np.append(values[~is_gram][order], 0)
-        hashes = np.append(words.hashes(lower=True).view(np.int64), np.int64(END))
-        at = np.searchsorted(counted[:-1], hashes)
-        many = np.where(counted[at] == hashes, often[at], 0)
+    path = scratch_path(spark, "grams-and-words")
+    counted = chunked.select("chunk", "text", "training").groupBy("chunk").applyInArrow(count, "key long, is_gram boolean, chunk long, n long")
+    counted.write.option("compression", "zstd").parquet(path)
+    seen = spark.read.parquet(path)
+    totals = materialize(seen.groupBy("is_gram", "key").agg(F.sum("n").alias("n")))
+    words = totals.where("not is_gram and n > 0").select("key", "n", F.col("n").cast("double").alias("value"))
+    grams = materialize(gram_scores(totals.where("is_gram").select("key", "n")))
+    vocabulary, tokens = words.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    kinds = [(words, is_common(words)), (grams, is_common(grams))]
+    common = spark.sparkContext.broadcast([sorted_values(values.where(chosen)) for values, chosen in kinds])
+
+    def drop_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_words, in_grams = (_places(keys, batch.column("key").to_numpy())[1] for keys, _ in common.value)
+            yield batch.filter(pa.array(~np.where(batch.column("is_gram").to_numpy(zero_copy_only=False), in_grams, in_words)))
+
+    def score(chunk: pa.Table, rare: pa.Table) -> pa.Table:
+        texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), rare.column("is_gram").to_numpy()
+        known = []
+        for (keys, values), own in zip(common.value, (~is_gram, is_gram), strict=True):
+            keys, values = np.append(keys[:-1], rare.column("key").to_numpy()[own]), np.append(values[:-1], rare.column("value").to_numpy()[own])
+            order = np.argsort(keys)
+            known.append((np.append(keys[order], np.int64(-1)), np.append(values[order], 0.0)))
+        (word_keys, often), (gram_keys, scores) = known
+        tree_score, n_bytes = text_scores(texts, gram_keys[:-1].view(np.uint64), scores)
+        split = split_words(texts)
+        at, there = _places(word_keys, np.append(split.hashes(lower=True).view(np.int64), np.int64(END)))
+        many = np.where(there, often[at], 0)
         # Sums over the words of a text as differences, since a text may have none.
-        per_word = np.log10(many + 0.5)[words.codes], (many > 0)[words.codes]
-        logs, n_known = (np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[words.starts]) for x in per_word)
-        new = np.zeros(chunk.num_rows, np.int64)
-        new[:1] = known.column("own").to_numpy().sum()
+        per_word = np.log10(many + 0.5)[split.codes], (many > 0)[split.codes]
+        logs, n_known = (np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[split.starts]) for x in per_word)
         columns = {
-            "n_tokens": np.diff(words.starts) + 1,
+            "n_tokens": np.diff(split.starts) + 1,
             "n_known": n_known.astype(np.int64) + int(many[-1] > 0),
-            "new_words": new,
             "log_counts": logs + np.log10(many[-1] + 0.5),
             "score": tree_score,
             "n_bytes": n_bytes,
         }
         return pa.table({"id": chunk.column("id"), "training": chunk.column("training"), **columns})
 
-    path = scratch_path(spark, "grams-and-words")
-    chunked.groupBy("chunk").applyInArrow(count, "key long, is_gram boolean, chunk long, n long").write.parquet(path)
-    seen = spark.read.parquet(path)
-    words, grams = seen.where("not is_gram"), seen.where("is_gram")
-    totals = words.groupBy("key").agg(F.sum("n").alias("value"), F.min("chunk").alias("first")).where("value > 0")
-    scores = materialize(gram_scores(materialize(grams.groupBy("key").agg(F.sum("n").alias("n")))))
-    is_common = common_grams(scores)
-    held = scores.where(is_common).select("key", "value").toArrow().sort_by("key")
-    # Behind all keys stands one that no gram has, for lookups beyond the greatest.
-    common = spark.sparkContext.broadcast((np.append(held["key"].to_numpy(), np.int64(-1)), np.append(held["value"].to_numpy(), 0.0)))
-
-    def drop_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = common.value[0]
-        for batch in batches:
-            own = batch.column("key").to_numpy()
-            yield batch.filter(pa.array(keys[np.searchsorted(keys[:-1], own)] != own))
-
-    rare = grams.select("key", "chunk", "is_gram").mapInArrow(drop_common, "key long, chunk long, is_gram boolean").join(scores.where(~is_common), "key")
-    own = (F.col("chunk") == F.col("first")).cast("int").alias("own")
-    known = (
-        words.select("key", "chunk", "is_gram").join(totals, "key").select("chunk", "key", "is_gram", F.col("value").cast("double"), own)
-    ).unionByName(rare.select("chunk", "key", "is_gram", "value", F.lit(0).alias("own")))
-    result = f"id {kind}, training boolean, n_tokens long, n_known long, new_words long, log_counts double, score double, n_bytes long"
-    scored = materialize(chunked.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, result))
-    # Each training word is new in one chunk only, so these sums count them all.
-    corpus = scored.agg(F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.sum("new_words")).first()
-    tokens, vocabulary = corpus[0] or 0, corpus[1] or 0
+    others = [values.where(~chosen).select("key", "value", F.lit(kind).alias("is_gram")) for kind, (values, chosen) in zip((False, True), kinds, strict=True)]
+    rare = seen.select("key", "is_gram", "chunk").mapInArrow(drop_common, "key long, is_gram boolean, chunk long").join(others[0].union(others[1]), ["key", "is_gram"])
+    result = f"id {kind}, training boolean, n_tokens long, n_known long, log_counts double, score double, n_bytes long"
+    scored = chunked.groupBy("chunk").cogroup(rare.groupBy("chunk")).applyInArrow(score, result)
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + 0.5 * (vocabulary + 1))
     return scored.select(
         F.col("id").alias(id_col),
