@@ -194,3 +194,18 @@ def result_profile(de: DataFrame) -> DataFrame:
             "p_outside"
         ),
     )
+
+
+def correction_impact(first: DataFrame, latest: DataFrame, exports: DataFrame) -> DataFrame:
+    """Results of re-exported proteins before and after: ``exports`` counts them per key, above 1 only."""
+
+    def results(rows: DataFrame, suffix: str) -> DataFrame:
+        return classify(differential_expression(rows)).select(
+            "study_id", "protein_id", *[F.col(c).alias(f"{c}_{suffix}") for c in ("log2fc", "p_value", "category")]
+        )
+
+    key = ["study_id", "protein_id"]
+    return exports.join(results(first, "before"), key).join(results(latest, "after"), key).select(
+        *key, "exports", "log2fc_before", "log2fc_after", "p_value_before", "p_value_after", "category_before", "category_after",
+        (F.col("category_before") != F.col("category_after")).alias("changed"),
+    )

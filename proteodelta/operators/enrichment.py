@@ -184,3 +184,17 @@ def pathway_direction_counts(overlap: DataFrame, gene_fold_changes: DataFrame) -
     return overlap.select("study_id", "library", "term", "overlap_count").join(
         counted, ["study_id", "library", "term"]
     )
+
+
+def protein_function_annotation(sig: DataFrame, proteins: DataFrame, membership: DataFrame, min_length: int = 2) -> DataFrame:
+    """Significant proteins with their description and the ontology terms of their genes."""
+    lists = {"processes": PROCESS_LIBRARY, "functions": FUNCTION_LIBRARY, "components": COMPONENT_LIBRARY}
+    key = ["study_id", "protein_id"]
+    symbols = sig.select(*key, F.explode(clean_symbols(F.col("gene"))).alias("gene")).where(F.length("gene") >= min_length)
+    terms = symbols.join(membership.where(F.col("library").isin(*lists.values())), "gene").groupBy(*key).agg(
+        *[F.sort_array(F.collect_set(F.when(F.col("library") == library, F.col("term")))).alias(name) for name, library in lists.items()]
+    )
+    described = sig.select(*key, "gene", "log2fc").join(proteins.select("protein_id", "description"), "protein_id", "left")
+    return described.join(terms, key, "left").select(
+        *key, "gene", "log2fc", "description", *[F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in lists]
+    )

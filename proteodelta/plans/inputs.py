@@ -9,6 +9,7 @@ every job applies the same cleaning rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
@@ -26,6 +27,17 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(declared_abundance(spark.read.parquet(table_path(data_dir, "abundance"))))
 
 
+def corrected(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows of the first export, current rows, number of exports) of the keys exported more than once."""
+    raw = declared_abundance(spark.read.parquet(table_path(data_dir, "abundance")))
+    exports = raw.groupBy("study_id", "protein_id").agg(
+        F.count_distinct("exported_at").alias("exports"), F.min("exported_at").alias("exported_at")
+    ).where(F.col("exports") > 1)
+    again = raw.join(exports.select("study_id", "protein_id"), ["study_id", "protein_id"], "left_semi")
+    first = raw.join(exports.drop("exports"), ["study_id", "protein_id", "exported_at"], "left_semi")
+    return current_rows(first), current_rows(again), exports.drop("exported_at")
+
+
 def differential(spark: SparkSession, data_dir: str) -> DataFrame:
     return de_ops.differential_expression(current(spark, data_dir))
 

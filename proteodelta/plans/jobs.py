@@ -412,3 +412,20 @@ def study_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.study_reference_check(
         inputs.raw_abundance(spark, data_dir), inputs.term_reports(spark, data_dir), inputs.studies(spark, data_dir)
     )
+
+
+def protein_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protein: the paired tests of all studies pooled into one p-value and fold change."""
+    return studies.protein_meta_analysis(inputs.differential(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every protein that was exported again, with its results before and after."""
+    return de_ops.correction_impact(*inputs.corrected(spark, data_dir))
+
+
+def protein_function_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significant proteins with their description, processes, functions and components."""
+    return enr.protein_function_annotation(
+        inputs.significant(spark, data_dir), inputs.proteins(spark, data_dir), inputs.membership(spark, data_dir)
+    )
