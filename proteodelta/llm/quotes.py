@@ -1,62 +1,140 @@
 """Build conversations from messages that quote each other.
 
 Messages of mailing lists and forums quote what they answer with ``>`` before
-each line, once per level. Taking one ``>`` off a quoted passage gives the text
-of the message it came from, quotes of its own included. Passages are normalised
-and hashed, joined with the hashes of whole messages, and give each message its
-parent. Conversations are the trees of these links, and quotes are dropped from
-their texts.
+each line, once per level. Taking one ``>`` off a quoted passage gives what stood
+in the message it came from. Replies often quote a part only, so messages are
+compared by pieces: runs of lines of one level, such runs together with the
+passages before them, and whole texts. Pieces are hashed, and the longest one that
+a reply shares with another message gives its parent. Conversations are the trees
+of these links, and quotes are dropped from their texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proteodelta.llm.tokens import slices
 from proteodelta.sources.storage import materialize
 
-_QUOTED = r"^\s*>"
+_MARKS = re.compile(r"[\s>]*")
+#: Numbers of passages before one that are hashed along with it, to tell apart equal short answers.
+CONTEXTS = (1, 2, 4)
 
+#: A quote level and the lines of a passage, in lower case and without white space.
+Passage = tuple[int, list[str]]
 
-def _hash(lines: Column) -> Column:
-    """Column: a hash of lines regardless of case and white space; null without words."""
-    text = F.lower(F.regexp_replace(F.array_join(lines, " "), r"\s+", ""))
-    return F.when(text != "", F.sha2(text, 256))
 
+def _written(passages: list[Passage]) -> str:
+    return "\n".join(">" * level + "".join(lines) for level, lines in passages)
 
-def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
-    """(id, parent, conversation, depth, text): one row per row of ``messages``.
 
-    ``parent`` is the message whose whole text is quoted; of equal ones the least
-    id, and only a lesser id than the message's own. ``conversation`` is the id at
-    the root and ``depth`` the number of replies from there, so that ordering by
-    (conversation, depth, id) puts each reply behind what it answers. ``text`` has no
-    quoted lines. Null and empty texts have no parent and cannot be one. Repeated
-    rows stay; other columns are not read.
+def _pieces(passages: list[Passage]) -> Iterator[str]:
+    """Parts by which a text can be known: of its least quoted passages, with and without what precedes."""
+    least = min(level for level, _ in passages)
+    for i, (level, lines) in enumerate(passages):
+        if level == least:
+            # Any run of lines holds one of these that is more than half as long.
+            for n in {len(lines), *(1 << k for k in range(len(lines).bit_length()))}:
+                yield from (_written([(level, lines[at : at + n])]) for at in range(len(lines) - n + 1))
+            yield from (_written(passages[i - n : i + 1]) for n in CONTEXTS if n <= i)
+
+
+def read_message(text: str | None) -> tuple[str, str, set[str], set[str]]:
+    """(own text, whole text, own pieces, quoted pieces) of a message.
+
+    A whole text starts with a line break, which tells it from a piece of a longer one.
+    """
+    lines = [(line, _MARKS.match(line).end()) for line in (text or "").split("\n")]
+    levels = [(line[:end].count(">"), "".join(line[end:].lower().split())) for line, end in lines]
+    own_text = "\n".join(line for (line, _), (level, _) in zip(lines, levels, strict=True) if not level).strip(" ")
+    passages = [(level, [line for _, line in run]) for level, run in groupby((x for x in levels if x[1]), lambda x: x[0])]
+    if not passages:
+        return own_text, "", set(), set()
+    whole = "\n" + _written(passages)
+    quoted = set()
+    for is_quote, block in groupby(passages, lambda x: x[0] > 0):
+        if is_quote:
+            block = [(level - 1, lines) for level, lines in block]
+            quoted.update(_pieces(block))
+            if least := min(level for level, _ in block):
+                # The answered text itself was cut out: what it answered is the nearest message known.
+                quoted.update(_pieces([(level - least, lines) for level, lines in block]))
+    if inner := [(level - 1, lines) for level, lines in passages if level]:
+        merged = [(level, [line for _, lines in run for line in lines]) for level, run in groupby(inner, lambda x: x[0])]
+        quoted.add("\n" + _written(merged))
+    # What a message quotes as well does not come from it.
+    return own_text, whole, {whole, *_pieces(passages)} - quoted, quoted
+
+
+def _read(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text, whole, own, quoted): own text, and hashes of the whole text and of pieces."""
+    kind = messages.schema[id_col].dataType.simpleString()
+    quote = pa.list_(pa.struct([("piece", pa.binary()), ("size", pa.int32())]))
+    digest = xxhash.xxh3_128_digest
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            texts, wholes, own, quoted = zip(*map(read_message, batch.column("text").to_pylist()), strict=True)
+            columns = [
+                pa.array(texts, pa.string()),
+                pa.array([digest(whole) for whole in wholes], pa.binary()),
+                pa.array([[digest(piece) for piece in pieces] for pieces in own], pa.list_(pa.binary())),
+                pa.array([[{"piece": digest(piece), "size": len(piece)} for piece in pieces] for pieces in quoted], quote),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "text", "whole", "own", "quoted"])
+
+    rows = messages.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(scan, f"id {kind}, text string, whole binary, own array<binary>, quoted array<struct<piece: binary, size: int>>")
+
+
+def _climb(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``parents`` without links that close a circle, and (id, root, depth) of each id in it.
+
+    Of each circle the least id loses its parent.
     """
-    lines = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
-    quoted = F.filter(lines, lambda line: line.rlike(_QUOTED))
-    own = F.filter(lines, lambda line: ~line.rlike(_QUOTED))
-    parsed = materialize(
-        messages.select(
-            F.col(id_col).alias("id"),
-            _hash(lines).alias("whole"),
-            _hash(F.transform(quoted, lambda line: F.regexp_replace(line, _QUOTED, ""))).alias("quote"),
-            F.trim(F.array_join(own, "\n")).alias("text"),
-        )
-    )
-    origin = parsed.where(F.col("whole").isNotNull()).groupBy(F.col("whole").alias("quote")).agg(F.min("id").alias("parent"))
-    replies = parsed.select("id", "quote").where(F.col("quote").isNotNull()).join(origin, "quote").where(F.col("parent") < F.col("id"))
-    parents = materialize(replies.groupBy("id").agg(F.min("parent").alias("parent")))
     # Each round doubles the distance that every message looks up its tree.
-    up = parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    up = parents.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.col("parent").alias("least"))
     while True:
-        above = up.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        above = up.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("least").alias("lower"))
         moved = materialize(up.join(above, "root", "left"))
-        up = moved.select("id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if moved.where(F.col("next").isNotNull()).isEmpty():
-            break
-    placed = parsed.join(parents, "id", "left").join(up, "id", "left")
+        up = moved.select(
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.least("least", "lower").alias("least"),
+        )
+        going, circling = moved.agg(F.max(F.col("next").isNotNull()), F.max(F.least("least", "lower") == F.col("id"))).first()
+        if circling:
+            return _climb(materialize(parents.join(up.where(F.col("least") == F.col("id")), "id", "left_anti")))
+        if not going:
+            return parents, up.select("id", "root", "depth")
+
+
+def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
+    """(id, parent, conversation, depth, text): one row per row of ``messages``.
+
+    ``parent`` is the message that holds the longest of the quoted pieces; of
+    copies the one with the least id. Pieces that stand in messages of different
+    text, such as greetings, do not count. Only a lesser id can be a parent.
+    ``conversation`` is the id at the root and ``depth`` the number of replies from
+    there, so that ordering by (conversation, depth, id) puts each reply behind what
+    it answers. ``text`` has no quoted lines. Null and empty texts have no parent and
+    cannot be one. Repeated rows stay; other columns are not read.
+    """
+    parsed = materialize(_read(messages, id_col, text_col))
+    holders = parsed.select("id", "whole", F.explode("own").alias("piece")).groupBy("piece")
+    origin = holders.agg(F.min("id").alias("parent"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("one = other")
+    shared = parsed.select("id", F.inline("quoted")).join(origin, "piece").where(F.col("parent") < F.col("id"))
+    best = F.min(F.struct((-F.col("size")).alias("size"), "parent"))
+    parents, up = _climb(materialize(shared.groupBy("id").agg(best.alias("best")).select("id", "best.parent")))
+    placed = parsed.select("id", "text").join(parents, "id", "left").join(up, "id", "left")
     return placed.select(
         F.col("id").alias(id_col), "parent", F.coalesce("root", "id").alias("conversation"), F.coalesce("depth", F.lit(0)).alias("depth"), "text"
     )
