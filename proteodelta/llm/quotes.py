@@ -122,7 +122,7 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
 
     ``parent`` is the message that holds the longest of the quoted pieces; of
     copies the one with the least id. Pieces that stand in messages of different
-    text, such as greetings, do not count. Only a lesser id can be a parent.
+    text, such as greetings, do not count. Ids need not follow time.
     ``conversation`` is the id at the root and ``depth`` the number of replies from
     there, so that ordering by (conversation, depth, id) puts each reply behind what
     it answers. ``text`` has no quoted lines. Null and empty texts have no parent and
@@ -131,7 +131,7 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     parsed = materialize(_read(messages, id_col, text_col))
     holders = parsed.select("id", "whole", F.explode("own").alias("piece")).groupBy("piece")
     origin = holders.agg(F.min("id").alias("parent"), F.min("whole").alias("one"), F.max("whole").alias("other")).where("one = other")
-    shared = parsed.select("id", F.inline("quoted")).join(origin, "piece").where(F.col("parent") < F.col("id"))
+    shared = parsed.select("id", F.inline("quoted")).join(origin, "piece").where(F.col("parent") != F.col("id"))
     best = F.min(F.struct((-F.col("size")).alias("size"), "parent"))
     parents, up = _climb(materialize(shared.groupBy("id").agg(best.alias("best")).select("id", "best.parent")))
     placed = parsed.select("id", "text").join(parents, "id", "left").join(up, "id", "left")
