@@ -10,7 +10,7 @@ words were changed, added or left out.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -76,6 +76,37 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _places(words: list[str], count: Counter, template: list[str], coverage: float) -> list[tuple[int, int, int]]:
+    """(first, last, aligned words) of each notice of one template; none overlap."""
+    size = len(template)
+    # Where the template would start by its rarest words in the text; all but one of them may be changed.
+    rare = sorted((w for w in set(template) if count[w]), key=lambda w: (count[w], w))[: size - int(coverage * size) + 1]
+    at = {w: [i for i, x in enumerate(template) if x == w] for w in rare}
+    starts = Counter(i - k for i, w in enumerate(words) if w in at for k in at[w])
+    found: list[tuple[int, int, int]] = []
+    for start, _ in sorted(starts.items(), key=lambda x: (-x[1], x[0])):
+        # Unchanged notices come first and bound the search for others beside them.
+        next_one = bisect_left(found, (start + size // 2 + 1,))
+        low, high = found[next_one - 1][1] + 1 if next_one else 0, found[next_one][0] if next_one < len(found) else len(words)
+        if low > start + size // 2:
+            continue
+        best = None
+        # A wide window finds notices with many added words, but in it the words of repeated notices are not unique.
+        for margins in ((0, size // 4), (size,)):
+            for margin in margins:
+                first = max(low, start - margin)
+                pairs = align(words[first : min(high, start + size + margin)], template)
+                if pairs and len(pairs) >= coverage * size and pairs[-1][0] - pairs[0][0] < 2 * size:
+                    place = first + pairs[0][0], first + pairs[-1][0], len(pairs)
+                    best = max(best or place, place, key=lambda x: (x[2], x[0] - x[1]))
+                if best and best[2] == size:
+                    break
+            if best:
+                insort(found, best)
+                break
+    return found
+
+
 def notices(text: str | None, templates: Mapping[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) of each notice; offsets in code points."""
     matches = list(_WORD.finditer(text or ""))
@@ -84,19 +115,9 @@ def notices(text: str | None, templates: Mapping[str, list[str]], coverage: floa
     found = []
     for name, template in templates.items():
         missing = sum((Counter(template) - count).values())
-        if len(template) - missing < coverage * len(template):
-            continue
-        # Places of the template's rarest word in the text; one of its other words may be the changed one.
-        rare = sorted(set(template), key=lambda w: (count[w], w))
-        rare = [w for w in rare if count[w]][: len(template) - int(coverage * len(template)) + 1]
-        done = 0
-        for at in sorted(i for i, w in enumerate(words) if w in rare):
-            low, high = max(done, at - 2 * len(template)), at + 2 * len(template)
-            pairs = align(words[low:high], template) if at >= done else []
-            if pairs and len(pairs) >= coverage * len(template) and pairs[-1][0] - pairs[0][0] < 2 * len(template):
-                first, last = low + pairs[0][0], low + pairs[-1][0]
-                found.append((name, len(pairs) / len(template), matches[first].start(), matches[last].end()))
-                done = last + 1
+        if len(template) - missing >= coverage * len(template):
+            places = _places(words, count, template, coverage)
+            found += [(name, n / len(template), matches[first].start(), matches[last].end()) for first, last, n in places]
     return sorted(found, key=lambda x: (x[2], x[0]))
 
 
