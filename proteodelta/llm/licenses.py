@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proteodelta.llm.license_texts import TEXTS
 from proteodelta.llm.tokens import slices
 
 #: Notices by which texts declare their license.
@@ -30,6 +31,7 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "all-rights-reserved": "All rights reserved",
+    **TEXTS,
 }
 COVERAGE = 0.8
 
@@ -108,17 +110,29 @@ def _places(words: list[str], count: Counter, template: list[str], coverage: flo
 
 
 def notices(text: str | None, templates: Mapping[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """(license, coverage, start, end) of each notice; offsets in code points."""
+    """(license, coverage, start, end) of each notice; offsets in code points.
+
+    Of notices that lie in one another, such as one license's first sentence in its
+    text or two versions of a header, the one with most aligned words counts. What
+    follows a ``#`` in a template's name is left out.
+    """
     matches = list(_WORD.finditer(text or ""))
     words = [m[0].lower() for m in matches]
     count = Counter(words)
     found = []
     for name, template in templates.items():
-        missing = sum((Counter(template) - count).values())
-        if len(template) - missing >= coverage * len(template):
+        # Most texts lack too many of the words, which their set tells at once.
+        allowed = len(template) - coverage * len(template)
+        if sum(w not in count for w in set(template)) <= allowed and sum((Counter(template) - count).values()) <= allowed:
             places = _places(words, count, template, coverage)
-            found += [(name, n / len(template), matches[first].start(), matches[last].end()) for first, last, n in places]
-    return sorted(found, key=lambda x: (x[2], x[0]))
+            found += [(n, n / len(template), first, last, name.partition("#")[0]) for first, last, n in places]
+    kept: list[tuple[int, int, str, float]] = []
+    for _, share, first, last, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2], x[4])):
+        at = bisect_left(kept, (first + 1,))
+        beside = kept[max(0, at - 1) : at + 1]
+        if all(2 * (min(last, end) - max(first, start) + 1) <= last - first + 1 for start, end, *_ in beside):
+            insort(kept, (first, last, name, share))
+    return [(name, share, matches[first].start(), matches[last].end()) for first, last, name, share in kept]
 
 
 def find_licenses(
