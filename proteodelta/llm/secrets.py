@@ -4,8 +4,8 @@ Known forms are matched by pattern: assignments to names such as ``password`` or
 ``api_key``, cloud access keys, and long runs of hex digits. On top, any other
 long run of letters, digits and symbols is put through a byte-pair vocabulary:
 words and names take few tokens, random strings take one for every two
-characters or less. Digests of usual lengths, UUIDs and plain words or numbers
-are excluded first, as they are random but no secret.
+characters or less. Digests of usual lengths, UUIDs, numbers, embedded files and
+biological sequences are excluded first, as they look random but are no secret.
 """
 
 from __future__ import annotations
@@ -32,15 +32,24 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: A random string has letters and digits; longer than 200 it is data, not a key.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,200}(?![A-Za-z0-9+/_=-])")
+#: Any run with a letter, however long; without one it is a number or a line.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 #: MD5, SHA-1, SHA-2 digests and UUIDs.
 _DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+#: Base64 of files, by their first bytes: PNG, JPEG, GIF, RIFF, PDF, ZIP, gzip, WOFF and OpenType fonts.
+_FILE = re.compile(r"iVBORw0KGgo|/9j/|R0lGOD|UklGR|JVBERi0|UEsDB|H4sI|d09GM|T1RUTw|AAEAAAA")
+#: Sequences of amino acids or bases.
+_SEQUENCE = re.compile(r"[ACDEFGHIKLMNPQRSTVWY]+")
 
 #: How the vocabulary's texts were split before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Strings with fewer characters per token count as random.
 CHARS_PER_TOKEN = 2.2
+#: The same for what is written like a word, as rare and foreign words come close to random letters.
+WORD_CHARS_PER_TOKEN = 2.0
+_WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+")
+#: Characters put through the vocabulary at a time, as merging takes time with the square of a run of letters.
+BLOCK = 1000
 
 
 @lru_cache(maxsize=2)
@@ -49,6 +58,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _is_random(run: str, encoding: tiktoken.Encoding, chars_per_token: float) -> bool:
+    if _DIGEST.fullmatch(run) or _FILE.match(run) or _SEQUENCE.fullmatch(run):
+        return False
+    if _WORD.fullmatch(run):
+        chars_per_token = min(chars_per_token, WORD_CHARS_PER_TOKEN)
+    return len(run) < chars_per_token * sum(len(encoding.encode_ordinary(run[at : at + BLOCK])) for at in range(0, len(run), BLOCK))
+
+
 def spans_of(text: str | None, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all findings by start and kind; offsets in code points."""
     text = text or ""
@@ -63,7 +80,7 @@ def spans_of(text: str | None, encoding: tiktoken.Encoding, chars_per_token: flo
     for m in _CANDIDATE.finditer(text):
         before = bisect_left(starts, m.end())
         inside = before > 0 and m.start() < ends[before - 1]
-        if not inside and not _DIGEST.fullmatch(m[0]) and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
+        if not inside and _is_random(m[0], encoding, chars_per_token):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
