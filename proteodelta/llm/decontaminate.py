@@ -129,10 +129,11 @@ def find_contamination(
     return by_doc.select(F.col("id").alias(id_col), "n_words", "hit_words", "items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **how) -> DataFrame:
     """``docs`` without those that contain a benchmark window.
 
-    Rows without an id cannot be named and stay.
+    Each row is judged by its own text, so ids may be missing or repeated.
     """
-    hit = find_contamination(docs, benchmark, id_col, **how).where(F.size("hit_words") > 0)
-    return docs.join(hit.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_text_hash", F.sha2(F.col(text_col).cast("string"), 256))
+    hit = find_contamination(keyed, benchmark, "_text_hash", text_col, **how).where(F.size("hit_words") > 0)
+    return keyed.join(hit.select("_text_hash"), "_text_hash", "left_anti").select(docs.columns)

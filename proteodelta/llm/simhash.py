@@ -271,13 +271,15 @@ def near_duplicate_groups(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """``docs`` with one document of each group: the one with the least id.
 
-    Repeated rows of that id count as one document. Rows without an id cannot be
-    told apart by it and all stay.
+    Rows are told apart by id and text together, so ids may be missing or repeated.
+    A row without an id is kept only if its whole group has none.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **how)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns)
+    text = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
+    keyed = docs.withColumn("_row", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), text.alias("text")))
+    groups = near_duplicate_groups(keyed, "_row", text_col, **how)
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    # Copies go before the join, so that many of them do not meet in one task.
+    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(docs.columns)
 
 
 def fingerprint_hex(column: str = "fingerprint"):
