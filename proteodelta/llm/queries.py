@@ -6,10 +6,13 @@ package to the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proteodelta.llm import contexttree, decontaminate, licenses, mixing, secrets, simhash, substrings, topk, toxicity
+from proteodelta.llm import contexttree, decontaminate, divergence, licenses, mixing, secrets, simhash, substrings, tokenfiles, topk, toxicity
+from proteodelta.sources.storage import scratch_path
 
 #: Sources take these weights in turn.
 MIX_WEIGHTS = (5, 2, 1)
@@ -95,3 +98,18 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a byte model and a word-frequency baseline; fold 1 is held out."""
     scored = contexttree.score_texts(_table(spark, folder, "documents"), fold() != 1)
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the ten terms that mark each."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), min_docs=10, top=10)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all texts as searchable token files and read each document's place, length and checksum back."""
+    path = scratch_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenfiles.write_tokens(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    found = tokenfiles.read_tokens(spark, path).select("id", "shard", "place", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    start = (F.col("start") + F.col("place")).alias("start")
+    return found.join(tokenfiles.shard_starts(spark, path), "shard").select(F.col("id").alias("doc_id"), start, "n_tokens", "ids_crc32")
