@@ -49,8 +49,9 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes = np.zeros((digits, len(ids) // 64 + 1), np.uint64)
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for d in range(digits):
-            ones = (ids >> (digits - 1 - d) & 1).astype(bool)
+            ones = (ids & (1 << (digits - 1 - d))).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes[d].view(np.uint8)[: len(packed)] = packed
             ids = np.concatenate([ids[~ones], ids[ones]])
@@ -111,26 +112,28 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """Every id, in order: the digits' sortings undone from the last to the first."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for d in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[d].view(np.uint8), count=self.size, bitorder="little").astype(bool)
             mixed = np.empty_like(ids)
             mixed[~ones] = ids[: self.zeros[d]]
-            mixed[ones] = ids[self.zeros[d] :] | np.uint32(1 << (len(self.planes) - 1 - d))
+            mixed[ones] = ids[self.zeros[d] :] | ids.dtype.type(1 << (len(self.planes) - 1 - d))
             ids = mixed
-        return ids
+        return ids.astype(np.uint32)
 
 
-def _bytes_in(characters: str) -> np.ndarray:
-    found = np.zeros(256, bool)
-    found[list(characters.encode())] = True
+def _bytes_in(**kinds: str) -> np.ndarray:
+    """For each byte, the sum of what the groups with its character stand for."""
+    found = np.zeros(256, np.uint8)
+    for bit, characters in enumerate(kinds.values()):
+        found[list(characters.encode())] |= 1 << bit
     return found
 
 
-_LETTER = _bytes_in("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-_MARK = _bytes_in(",.;:!?")
-_SPACE = _bytes_in(" \n")
-_VISIBLE = _bytes_in("".join(map(chr, range(0x21, 0x7F))))
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: A piece begins with white space after any visible character, and with a mark after a letter.
+_BEGINS = _bytes_in(space=" \n", mark=",.;:!?")
+_BEFORE = _bytes_in(space="".join(map(chr, range(0x21, 0x7F))), mark=_LETTERS)
 
 
 class Encoder:
@@ -157,12 +160,26 @@ class Encoder:
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.widths[i] = len(token)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _ids_of(self, known: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces ``known[used]`` in a row, and where each starts."""
+        sizes = (self.starts[known + 1] - self.starts[known]).astype(np.int32)[used]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        # A piece's ids stand together where it was learnt: steps of one, and a leap at each new piece.
+        kind = np.int32 if max(len(self.ids), done[-1]) < 1 << 31 else np.int64
+        places = np.repeat(self.starts[known].astype(kind)[used] - done[:-1].astype(kind), sizes)
+        places += np.arange(done[-1], dtype=kind)
+        return self.ids[places], done
+
+    def _forget_others(self, pieces: list[str]) -> None:
+        """Make room: of what is known, only these pieces stay."""
+        stay = [p for p in pieces if p in self.known]
+        numbers = np.fromiter(map(self.known.__getitem__, stay), np.int64, len(stay))
+        self.ids, self.starts = self._ids_of(numbers, np.arange(len(stay)))
+        self.known = dict(zip(stay, range(len(stay)), strict=True))
+
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -194,20 +211,18 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         data = np.frombuffer(texts.buffers()[2], np.uint8)[: ends[-1]]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = _SPACE[data[1:]] & _VISIBLE[data[:-1]] | _MARK[data[1:]] & _LETTER[data[:-1]]
+        np.not_equal(_BEGINS[data[1:]] & _BEFORE[data[:-1]], 0, out=cut[1:-1])
         cut[: ends[0]] = False
         cut[ends] = True
         starts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         if len(self.known) + len(distinct) > KNOWN_PIECES:
-            self.forget()
+            self._forget_others(distinct)
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
-        known = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(pieces.indices)]
-        sizes = self.starts[known + 1] - self.starts[known]
-        done = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[known] - done[:-1], sizes) + np.arange(done[-1])]
+        known = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        ids, done = self._ids_of(known, np.asarray(pieces.indices))
         return ids, done[np.searchsorted(starts, ends)]
 
     def _mixed(self, texts: pa.Array, odd: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
