@@ -27,7 +27,7 @@ from proteodelta.sources.storage import materialize
 #: Terms of one transducer at most.
 BLOCK_TERMS = 1 << 14
 #: Rows of counted words that a task holds before it passes them on.
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 18
 #: Cells of the table of sources by terms that are compared at a time.
 CELLS = 1 << 20
 BILLION = 1_000_000_000
@@ -81,12 +81,13 @@ class Transducer:
         close(0)
         return cls(np.array(edges, np.int64), np.array(targets, np.int64), np.array(passed, np.int64), np.array(final, bool))
 
-    def to_bytes(self) -> list[bytes]:
-        return [x.tobytes() for x in (self.edges, self.targets, self.passed, self.final)]
+    def to_bytes(self) -> bytes:
+        return b"".join(x.tobytes() for x in (np.array([len(self.edges)]), self.edges, self.targets, self.passed, self.final))
 
     @classmethod
-    def from_bytes(cls, parts: list[bytes]) -> Transducer:
-        return cls(*(np.frombuffer(part, kind) for part, kind in zip(parts, (np.int64, np.int64, np.int64, bool), strict=True)))
+    def from_bytes(cls, data: bytes) -> Transducer:
+        n = int(np.frombuffer(data, np.int64, 1)[0])
+        return cls(*np.frombuffer(data, np.int64, 3 * n, 8).reshape(3, n), np.frombuffer(data, bool, -1, 8 + 24 * n))
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the terms, or -1. All words take their next byte together."""
@@ -196,7 +197,7 @@ def vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = kept.repartitionByRange(parts, "lang", "term").sortWithinPartitions("lang", "term")
-    return materialize(ordered.mapInArrow(build, "lang string, block long, first binary, n_terms long, automaton array<binary>"))
+    return materialize(ordered.mapInArrow(build, "lang string, block long, first binary, n_terms long, automaton binary"))
 
 
 def _beginnings(words: pa.Array) -> np.ndarray:
