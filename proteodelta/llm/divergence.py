@@ -26,6 +26,8 @@ from proteodelta.sources.storage import materialize
 
 #: Terms of one transducer at most.
 BLOCK_TERMS = 1 << 14
+#: Bytes of text that a task takes apart at a time.
+SLICE_BYTES = 1 << 20
 #: Rows of counted words that a task holds before it passes them on.
 HELD_ROWS = 1 << 18
 #: Cells of the table of sources by terms that are compared at a time.
@@ -141,18 +143,19 @@ def _count_terms(docs: DataFrame, by: list[str], once: bool) -> Iterator[pa.Reco
     schema = pa.schema([*((c, pa.string()) for c in by), ("term", pa.binary()), ("n", pa.int64())])
 
     def added(held: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(held).group_by([*by, "term"]).aggregate([("n", "sum")]).rename_columns([*by, "term", "n"])
+        return pa.concat_tables(held).group_by([*by, "term"], use_threads=False).aggregate([("n", "sum")]).rename_columns([*by, "term", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             words = _terms(batch.column("text"))
             if not len(words.codes):
                 continue
-            groups = pa.Table.from_batches([batch.select(by)]).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = groups.group_by(by).aggregate([("row", "min")])["row_min"].to_numpy()
-            numbered = groups.take(pa.array(firsts)).drop_columns("row").append_column("group", pa.array(np.arange(len(firsts))))
-            ids = groups.join(numbered, by).sort_by("row")["group"].to_numpy()
+            ids = np.zeros(batch.num_rows, np.int64)
+            for column in by:
+                encoded = batch.column(column).dictionary_encode()
+                ids = ids * len(encoded.dictionary) + np.asarray(encoded.indices)
+            _, firsts, ids = np.unique(ids, return_index=True, return_inverse=True)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(words.starts))
             width = len(words.distinct)
             codes, numbers = words.codes, None
@@ -162,7 +165,8 @@ def _count_terms(docs: DataFrame, by: list[str], once: bool) -> Iterator[pa.Reco
             keys, numbers = np.unique(ids[doc] * width + codes, return_counts=True)
             group, code = np.divmod(keys, width)
             terms = words.distinct.take(pa.array(code)).cast(pa.binary())
-            table = groups.select(by).take(pa.array(firsts[group])).append_column("term", terms).append_column("n", pa.array(numbers))
+            groups = pa.Table.from_batches([batch.select(by)]).take(pa.array(firsts[group]))
+            table = groups.append_column("term", terms).append_column("n", pa.array(numbers))
             held.append(table.cast(schema))
             rows += table.num_rows
             if rows > HELD_ROWS:

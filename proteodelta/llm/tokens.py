@@ -47,8 +47,8 @@ def split_words(texts: pa.Array) -> Words:
     return Words(starts, np.asarray(encoded.indices).astype(np.int64), encoded.dictionary.cast(pa.large_binary()))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of at most SLICE_BYTES of text, or of one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -57,7 +57,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            stop = max(at + 1, int(np.searchsorted(ends, done + most, "right")))
             yield batch.slice(at, stop - at)
             at = stop
 
