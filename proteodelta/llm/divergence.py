@@ -11,7 +11,7 @@ not depend on the order in which tasks add up.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -135,10 +135,10 @@ def _terms(texts: pa.Array):
     return split_words(pa.LargeStringArray.from_buffers(len(texts), texts.buffers()[1], pa.py_buffer(folded)))
 
 
-def _count_terms(docs: DataFrame, by: list[str], once: bool) -> Iterator[pa.RecordBatch]:
-    """(by..., term, n): occurrences of terms, or documents with them if ``once``.
+def _term_counter(by: list[str], once: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's step from (by..., text) to (by..., term, n): occurrences of terms, or documents with them if ``once``.
 
-    Each task adds up its own counts as far as they fit, so a term may come more than once.
+    It adds up counts as far as they fit, so a term may come more than once.
     """
     schema = pa.schema([*((c, pa.string()) for c in by), ("term", pa.binary()), ("n", pa.int64())])
 
@@ -173,12 +173,12 @@ def _count_terms(docs: DataFrame, by: list[str], once: bool) -> Iterator[pa.Reco
                 held = [added(held).cast(schema)]
                 rows = held[0].num_rows
                 if rows > HELD_ROWS // 2:
-                    yield from held[0].to_batches(max_chunksize=100_000)
+                    yield from held[0].combine_chunks().to_batches()
                     held, rows = [], 0
         if held:
-            yield from added(held).cast(schema).to_batches(max_chunksize=100_000)
+            yield from added(held).cast(schema).combine_chunks().to_batches()
 
-    return docs.mapInArrow(count, ", ".join([*(f"{c} string" for c in by), "term binary", "n long"]))
+    return count
 
 
 def vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -186,7 +186,8 @@ def vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
 
     Blocks ascend with their terms; ``docs`` is (lang, source, text) without nulls.
     """
-    counted = _count_terms(docs.select("lang", "text"), ["lang"], once=True).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    counted = docs.select("lang", "text").mapInArrow(_term_counter(["lang"], once=True), "lang string, term binary, n long")
+    counted = counted.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     kept = materialize(counted.where(F.col("n") >= min_docs).select("lang", "term"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,9 +225,11 @@ def recount(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     for r in blocks.select("lang", "first", "block").orderBy("block").collect():
         firsts.setdefault(r["lang"], []).append((bytes(r["first"]), r["block"]))
 
+    count_terms = _term_counter(["lang", "source"], once=False)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = {lang: _beginnings(pa.array([f for f, _ in x], pa.large_binary())) for lang, x in firsts.items()}
-        for batch in batches:
+        for batch in count_terms(batches):
             langs = batch.column("lang").dictionary_encode()
             terms = batch.column("term").cast(pa.large_binary())
             key, block = _beginnings(terms) if len(terms) else np.zeros(0, np.uint64), np.full(len(terms), -1)
@@ -238,8 +241,16 @@ def recount(docs: DataFrame, blocks: DataFrame) -> DataFrame:
                 for i in np.flatnonzero(low != high):
                     high[i] = bisect_right(firsts[lang], terms[int(rows[i])].as_py(), int(low[i]), int(high[i]), key=lambda x: x[0])
                 block[rows] = np.array([-1, *(b for _, b in firsts[lang])])[high]
-            sent = pa.RecordBatch.from_arrays([pa.array(block), *(batch.column(c) for c in ("source", "term", "n"))], ["block", "source", "term", "n"])
-            yield sent.filter(pa.array(block >= 0))
+            sources = batch.column("source").dictionary_encode()
+            # One row for each block and source, with its words in a string: no term holds a space.
+            order = np.lexsort((np.asarray(sources.indices), block))[np.count_nonzero(block < 0) :]
+            block, source, numbers = block[order], np.asarray(sources.indices)[order], np.asarray(batch.column("n"))[order]
+            starts = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(source, prepend=-1) != 0))
+            ends = np.append(starts, len(order)).astype(np.int32)
+            words = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), batch.column("term").take(pa.array(order))), b" ")
+            counted = [numbers[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            columns = [pa.array(block[starts]), sources.dictionary.take(pa.array(source[starts])), words, pa.array(counted, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "source", "words", "numbers"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, automaton, found, size = -1, None, {}, 0
@@ -261,17 +272,15 @@ def recount(docs: DataFrame, blocks: DataFrame) -> DataFrame:
                     block, found, size = int(numbers[start]), {}, part.column("n_terms")[0].as_py()
                     automaton = Transducer.from_bytes(part.column("automaton")[0].as_py())
                     part = part.slice(1)
-                sources = part.column("source").dictionary_encode()
-                places = automaton.places(part.column("term"))
-                codes, n = np.asarray(sources.indices), np.asarray(part.column("n"))
-                for code, source in enumerate(sources.dictionary.to_pylist()):
-                    own = (codes == code) & (places >= 0)
-                    np.add.at(found.setdefault(source, np.zeros(size, np.int64)), places[own], n[own])
+                for source, words, n in zip(*(part.column(c) for c in ("source", "words", "numbers")), strict=True):
+                    places = automaton.places(pc.split_pattern(words.cast(pa.large_string()), " ").values)
+                    own = found.setdefault(source.as_py(), np.zeros(size, np.int64))
+                    np.add.at(own, places[places >= 0], np.frombuffer(n.as_buffer(), np.int64)[places >= 0])
         yield counted()
 
-    words = _count_terms(docs, ["lang", "source"], once=False).mapInArrow(send, "block long, source string, term binary, n long")
+    words = docs.mapInArrow(send, "block long, source string, words binary, numbers binary")
     both = words.unionByName(blocks.select("block", "n_terms", "automaton"), allowMissingColumns=True)
-    dealt = both.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("n"))
+    dealt = both.repartition("block").sortWithinPartitions("block", F.desc_nulls_last("n_terms"))
     return dealt.mapInArrow(count, "block long, source string, places array<int>, counts array<long>")
 
 
