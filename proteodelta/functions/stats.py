@@ -70,6 +70,33 @@ def ln_choose(a: Column, b: Column) -> Column:
     return F.when((b < 0) | (b > a), F.lit(None).cast("double")).when(m == 0, F.lit(0.0)).otherwise(total)
 
 
+def hypergeom_two_sided(k: Column, population: Column, marked: Column, drawn: Column) -> Column:
+    """Chance of an outcome no more probable than ``k``, for X hypergeometric as in :func:`hypergeom_upper_tail`.
+
+    Probabilities are followed from ``k`` to both ends as logarithms relative to that of
+    ``k``, so none overflows; those that differ from it by rounding only count as equal.
+    """
+    k, N, K, n = (_lit(x).cast("long") for x in (k, population, marked, drawn))
+    lo, hi = F.greatest(F.lit(0).cast("long"), n + K - N), F.least(K, n)
+
+    def side(end: Column, step: int, ratio) -> Column:
+        """Sum of the probabilities beyond ``k``, in units of that of ``k``; ratio(i) leads to i."""
+        return F.when(k == end, F.lit(0.0)).otherwise(F.aggregate(
+            F.sequence(k + step, end, F.lit(step).cast("long")),
+            F.struct(F.lit(0.0).alias("log"), F.lit(0.0).alias("total")),
+            lambda acc, i: F.struct(
+                (acc["log"] + F.log(ratio(i))).alias("log"),
+                (acc["total"] + F.when(acc["log"] + F.log(ratio(i)) <= 1e-7, F.exp(acc["log"] + F.log(ratio(i)))).otherwise(F.lit(0.0))).alias("total"),
+            ),
+            lambda acc: acc["total"],
+        ))
+
+    up = side(hi, 1, lambda i: ((K - i + 1) * (n - i + 1)).cast("double") / (i * (N - K - n + i)).cast("double"))
+    down = side(lo, -1, lambda i: ((i + 1) * (N - K - n + i + 1)).cast("double") / ((K - i) * (n - i)).cast("double"))
+    own = F.exp(ln_choose(K, k) + ln_choose(N - K, n - k) - ln_choose(N, n))
+    return F.when((k >= lo) & (k <= hi), F.least(F.lit(1.0), own * (1.0 + up + down)))
+
+
 def hypergeom_upper_tail(k: Column, population: Column, marked: Column, drawn: Column) -> Column:
     """P(X >= k) for X hypergeometric: ``drawn`` items from ``population`` with ``marked`` marked."""
     k = _lit(k).cast("long")

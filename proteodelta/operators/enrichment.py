@@ -174,6 +174,33 @@ def imported_significant_term_counts(reports: DataFrame, alpha: float = 0.05) ->
     )
 
 
+def compare_imported(imported: DataFrame, computed: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Imported results beside the computed ones, for each study, library and term on either side.
+
+    A term that was imported again counts as it was last; libraries and terms match as exact text.
+    """
+    key = ["study_id", "library", "term"]
+    sent = imported.select(*key, "imported_at", "result_id", "overlap", F.col("adjusted_p_value").alias("imported_p_adj"))
+    last = sent.groupBy(*key).agg(F.max(F.struct("imported_at", "result_id", "overlap", "imported_p_adj")).alias("last"))
+    parsed = parse_overlap(last.select(*key, "last.overlap", "last.imported_p_adj")).select(
+        *key, F.col("observed").cast("long").alias("imported_count"), F.col("pathway_size").cast("long").alias("imported_size"),
+        "imported_p_adj", F.lit(True).alias("_imported"),
+    )
+    own = computed.select(
+        *key, F.col("overlap_count").alias("computed_count"), F.col("term_size").alias("computed_size"),
+        F.col("p_adj").alias("computed_p_adj"), F.lit(True).alias("_computed"),
+    )
+    found_in = F.when(F.col("_computed").isNull(), "imported").when(F.col("_imported").isNull(), "computed").otherwise("both")
+    numbers = [F.col(f"{side}_{what}") for what in ("count", "size") for side in ("imported", "computed")]
+    all_known = numbers[0].isNotNull() & numbers[1].isNotNull() & numbers[2].isNotNull() & numbers[3].isNotNull()
+    return parsed.join(own, key, "full_outer").select(
+        *key, found_in.alias("found_in"), "imported_count", "imported_size", "computed_count", "computed_size",
+        "imported_p_adj", "computed_p_adj",
+        F.when(all_known, (numbers[0] == numbers[1]) & (numbers[2] == numbers[3])).alias("same_overlap"),
+        ((F.col("imported_p_adj") < alpha) == (F.col("computed_p_adj") < alpha)).alias("same_significance"),
+    )
+
+
 def pathway_direction_counts(overlap: DataFrame, gene_fold_changes: DataFrame) -> DataFrame:
     """Per term overlap: how many overlapping genes went up and how many down."""
     exploded = overlap.select("study_id", "library", "term", "overlap_count", F.explode("genes").alias("gene"))

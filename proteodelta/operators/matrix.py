@@ -116,9 +116,12 @@ def row_zscores_long(z: DataFrame) -> DataFrame:
     return z.select("study_id", "protein_id", F.inline(cells)).where(F.col("z").isNotNull())
 
 
-def top_protein_z(top: DataFrame, z: DataFrame) -> DataFrame:
-    """z rows of each study's top proteins that are complete and not constant."""
-    return z.join(top.select("study_id", "protein_id"), ["study_id", "protein_id"], "left_semi").where(~F.col("constant"))
+def top_protein_z(top: DataFrame, studies: DataFrame) -> DataFrame:
+    """z rows of each study's top proteins that are complete and not constant, with their rank and label.
+
+    The top rows carry their intensities, so no other abundance row is needed.
+    """
+    return zscore_rows(with_design(top, studies)).where(~F.col("constant"))
 
 
 def sample_distances(top_z: DataFrame) -> DataFrame:
@@ -209,6 +212,51 @@ def average_linkage(distances: DataFrame, a_col: str, b_col: str) -> DataFrame:
     return distances.select("study_id", a_col, b_col, "distance").groupBy("study_id").applyInPandas(merge, LINKAGE_SCHEMA)
 
 
+def leaf_order(merges: DataFrame, items: DataFrame) -> DataFrame:
+    """(study_id, item, position): items from 1 in the order of the leaves of their study's merge tree.
+
+    Members of every merged cluster stand together. ``merges`` is as from
+    :func:`average_linkage`; ``items`` is (study_id, item, priority). A single item goes
+    before a merged cluster, an earlier merge before a later one, and of two single
+    items the one of lesser priority first. A study with one item has no merges.
+    """
+
+    def order(merged: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        # Each cluster: (0 for an item, 1 for a merged cluster; priority or step), and its leaves in order.
+        clusters = {item: ((0, priority), [item]) for item, priority in zip(own["item"], own["priority"], strict=True)}
+        for step, left, right in merged.sort_values("step")[["step", "left", "right"]].itertuples(index=False):
+            first, second = sorted((clusters.pop(left), clusters.pop(right)), key=lambda c: c[0])
+            clusters[min(left, right)] = (1, step), first[1] + second[1]
+        leaves = [item for _, members in clusters.values() for item in members]
+        return pd.DataFrame({"study_id": own["study_id"].iloc[:1].repeat(len(leaves)).array, "item": leaves, "position": range(1, len(leaves) + 1)})
+
+    return merges.groupBy("study_id").cogroup(items.groupBy("study_id")).applyInPandas(order, "study_id long, item string, position int")
+
+
+def clustered_heatmap(top_z: DataFrame) -> DataFrame:
+    """One cell per study, top protein and sample: z and the places of row and column in the clustered heatmap.
+
+    ``top_z`` is as from :func:`top_protein_z`; it is read several times, so it should be stored.
+    """
+    samples = {label: place for place, (_c, label, _co, _r) in enumerate(sample_slots())}
+    cells = row_zscores_long(top_z)
+    place = F.create_map(*[F.lit(x) for pair in samples.items() for x in pair])
+    columns = leaf_order(
+        average_linkage(sample_distances(top_z), "sample_a", "sample_b"),
+        cells.select("study_id", F.col("sample").alias("item"), place[F.col("sample")].alias("priority")).distinct(),
+    )
+    rows = leaf_order(
+        average_linkage(protein_distances(top_z), "protein_a", "protein_b"),
+        top_z.select("study_id", F.col("protein_id").alias("item"), F.col("rank").alias("priority")),
+    )
+    rows = rows.select("study_id", F.col("item").alias("protein_id"), F.col("position").alias("row_position"))
+    columns = columns.select("study_id", F.col("item").alias("sample"), F.col("position").alias("column_position"))
+    labelled = cells.join(top_z.select("study_id", "protein_id", "label"), ["study_id", "protein_id"])
+    return labelled.join(rows, ["study_id", "protein_id"]).join(columns, ["study_id", "sample"]).select(
+        "study_id", "protein_id", "sample", "label", "row_position", "column_position", "z"
+    )
+
+
 PCA_SCHEMA = "study_id long, sample string, cohort string, pc1 double, pc2 double, ev1 double, ev2 double, trace double"
 
 
@@ -279,6 +327,29 @@ def explained_variance(pca: DataFrame) -> DataFrame:
     )
 
 
+def protein_loadings(z: DataFrame, pca: DataFrame) -> DataFrame:
+    """(study_id, component, protein_id, label, loading): each complete protein's part in the first two components.
+
+    A component's unit eigenvector over proteins is X' s / L, with the samples' scores s
+    and the eigenvalue L: one product of short rows for each protein, joined to one row
+    of scores for each study. A component without variance has no loadings.
+    """
+    labels = [label for _c, label, _co, _r in sample_slots()]
+    scores = pca.groupBy("study_id").agg(
+        *[F.first(f"ev{j}").alias(f"ev{j}") for j in (1, 2)],
+        *[F.max(F.when(F.col("sample") == label, F.col(f"pc{j}"))).alias(f"p{j}_{label}") for j in (1, 2) for label in labels],
+    )
+
+    def component(j: int) -> Column:
+        total = sum(F.coalesce(F.col(f"z_{label}") * F.col(f"p{j}_{label}"), F.lit(0.0)) for label in labels)
+        size = F.greatest(*[F.abs(F.coalesce(f"p{j}_{label}", F.lit(0.0))) for label in labels])
+        return F.struct(F.lit(j).alias("component"), F.when(size > 0, total / F.col(f"ev{j}")).alias("loading"))
+
+    shown = display_label(F.col("gene"), F.col("protein_id")).alias("label")
+    long = z.join(scores, "study_id").select("study_id", "protein_id", shown, F.inline(F.array(component(1), component(2))))
+    return long.where(F.col("loading").isNotNull()).select("study_id", "component", "protein_id", "label", "loading")
+
+
 def cohort_regression(points: DataFrame, x: str = "pc1", y: str = "pc2", by=("study_id", "cohort")) -> DataFrame:
     """Least-squares line of y on x per cohort with two or more points, and its x range."""
     agg = points.groupBy(*by).agg(
@@ -315,7 +386,9 @@ def cohort_ellipse(points: DataFrame, x: str = "pc1", y: str = "pc2", by=("study
     big = F.greatest(mid + half, F.lit(0.0))
     small = F.greatest(mid - half, F.lit(0.0))
     raw_angle = F.degrees(F.atan2(2 * F.col("_b"), F.col("_a") - F.col("_c"))) / 2
-    angle = F.when(half == 0, F.lit(None).cast("double")).otherwise(F.when(raw_angle < 0, raw_angle + 180.0).otherwise(raw_angle))
+    turned = F.when(raw_angle < 0, raw_angle + 180.0).otherwise(raw_angle)
+    # Next to a tiny negative angle, 180 is the nearest double; it stands for 0.
+    angle = F.when(half == 0, F.lit(None).cast("double")).when(turned >= 180.0, F.lit(0.0)).otherwise(turned)
     return agg.select(
         *by, "centre_x", "centre_y", (2 * n_std * F.sqrt(big)).alias("width"), (2 * n_std * F.sqrt(small)).alias("height"),
         angle.alias("angle"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from proteodelta.functions.genes import clean_symbol, clean_symbols
 from proteodelta.functions.numeric import neg_log10
-from proteodelta.functions.stats import hypergeom_upper_tail
+from proteodelta.functions.stats import hypergeom_two_sided, hypergeom_upper_tail
 from proteodelta.operators.fdr import bh_adjust
 
 # Motif catalog: name, regular expression, functional role. The patterns are
@@ -236,6 +236,41 @@ def fisher_enrichment(groups: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def fisher_by_direction(fold_changes: DataFrame, sequences: DataFrame, min_length: int = 2) -> DataFrame:
+    """Two-sided Fisher test per study and motif: do genes that went up and down carry it equally often?
+
+    ``fold_changes`` is (study_id, gene, log2fc); only its genes are scanned. Studies
+    without genes of either direction have no rows.
+    """
+    changed = fold_changes.where((F.length("gene") >= min_length) & (F.col("log2fc") != 0))
+    hits = motif_hits(sequences.join(changed.select("gene").distinct(), "gene", "left_semi"))
+    up, carries = F.col("log2fc") > 0, F.col("hits") > 0
+    counts = changed.join(hits, "gene").groupBy("study_id", "motif").agg(
+        F.count_if(up & carries).alias("up_with"), F.count_if(up).alias("up_genes"),
+        F.count_if(~up & carries).alias("down_with"), F.count_if(~up).alias("down_genes"),
+    ).where((F.col("up_genes") > 0) & (F.col("down_genes") > 0))
+    a, n, b, m = (F.col(c) for c in ("up_with", "up_genes", "down_with", "down_genes"))
+    scored = counts.withColumns(
+        {
+            "odds_ratio": F.try_divide((a * (m - b)).cast("double"), ((n - a) * b).cast("double")),
+            "p_value": hypergeom_two_sided(a, n + m, a + b, n),
+        }
+    )
+    return bh_adjust(scored, "p_value", ["study_id"], bounded=True).select(
+        "study_id", "motif", "up_with", "up_genes", "down_with", "down_genes", "odds_ratio", "p_value", "p_adj"
+    )
+
+
+def leading_motif(scores: DataFrame, studies: DataFrame, default: str = "PKA", catalog=CATALOG) -> DataFrame:
+    """(study_id, top_motif, top_motif_pattern): each study's motif with the least heuristic p, or ``default`` without one."""
+    known = scores.where(F.col("p_value").isNotNull())
+    best = known.groupBy("study_id").agg(F.min(F.struct("p_value", "motif"))["motif"].alias("best"))
+    motif = F.coalesce("best", F.lit(default))
+    return studies.select("study_id").join(best, "study_id", "left").select(
+        "study_id", motif.alias("top_motif"), _catalog_lookup(motif, 1, catalog).alias("top_motif_pattern")
+    )
+
+
 def top_motifs(scores: DataFrame, k: int = 15) -> DataFrame:
     """Per study, up to k motifs with heuristic odds above 1, by heuristic p then motif."""
     w = Window.partitionBy("study_id").orderBy(F.col("p_value").asc_nulls_last(), "motif")

@@ -126,7 +126,7 @@ def zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix.top_protein_z(top_effect(spark, data_dir), zscores(spark, data_dir))
+    return matrix.top_protein_z(top_effect(spark, data_dir), studies(spark, data_dir))
 
 
 def pca(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import fdr, matrix, motifs, network, quality, studies
+from proteodelta.operators.ranking import rank_by_size
 from proteodelta.plans import inputs
-from proteodelta.sources.storage import scratch_path
+from proteodelta.sources.storage import materialize, scratch_path
 from proteodelta.sources.tables import load_validated
 
 
@@ -172,6 +173,11 @@ def imported_significant_term_counts(spark: SparkSession, data_dir: str) -> Data
     return enr.imported_significant_term_counts(inputs.term_reports(spark, data_dir))
 
 
+def term_overlap_imported_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported enrichment results beside the computed ones: do overlap and significance agree?"""
+    return enr.compare_imported(inputs.read_table(spark, data_dir, "service_results"), inputs.enrichment(spark, data_dir))
+
+
 def pathway_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enriched term: overlapping genes that went up and that went down."""
     overlap = enr.term_overlap(inputs.significant_genes(spark, data_dir), inputs.membership(spark, data_dir))
@@ -301,6 +307,11 @@ def motif_fisher_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return motifs.fisher_enrichment(inputs.groups(spark, data_dir), inputs.hits(spark, data_dir))
 
 
+def motif_fisher_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sided Fisher test of whether genes that went up and down carry a motif equally often."""
+    return motifs.fisher_by_direction(inputs.fold_changes(spark, data_dir), inputs.sequences(spark, data_dir))
+
+
 def top_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, up to 15 motifs with heuristic odds above 1."""
     return motifs.top_motifs(motifs.heuristic_scores(inputs.totals(spark, data_dir)))
@@ -364,6 +375,18 @@ def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.explained_variance(inputs.pca(spark, data_dir))
 
 
+def study_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete protein's loading on the first two components of its study, ranked by size."""
+    z = materialize(inputs.zscores(spark, data_dir))
+    loadings = matrix.protein_loadings(z, matrix.pca_from_gram(matrix.gram_matrices(z)))
+    return rank_by_size(materialize(loadings), ["study_id", "component"], "loading", "protein_id")
+
+
+def clustered_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of each study's clustered heatmap: z with the places of row and column in leaf order."""
+    return matrix.clustered_heatmap(materialize(inputs.top_z(spark, data_dir)))
+
+
 def cohort_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of PC2 on PC1 per study and cohort."""
     return matrix.cohort_regression(inputs.pca(spark, data_dir))
@@ -407,6 +430,23 @@ def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.study_overview(inputs.studies(spark, data_dir), inputs.differential(spark, data_dir))
 
 
+def study_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per study with the main answer to each question; all parts start from one stored differential table."""
+    studies_table = inputs.studies(spark, data_dir)
+    de = materialize(inputs.differential(spark, data_dir))
+    sig = materialize(de_ops.significant(de))
+    genes = enr.significant_gene_list(sig)
+    explained = matrix.explained_variance(matrix.pca_from_gram(matrix.gram_matrices(matrix.zscore_rows(matrix.with_design(de, studies_table)))))
+    pathways = inputs.membership(spark, data_dir).where(F.col("library") == enr.PATHWAY_LIBRARY)
+    degrees = materialize(network.node_degrees(network.subnetwork(inputs.edges(spark, data_dir), genes)))
+    sequences = inputs.sequences(spark, data_dir)
+    totals = motifs.motif_totals(motifs.motif_groups(genes, de, sequences), motifs.motif_hits(sequences))
+    return studies.study_summary(
+        studies_table, de_ops.de_summary(de), explained, enr.top_terms(enr.over_representation(genes, pathways), k=1),
+        degrees, network.hub_proteins(degrees, k=1), motifs.leading_motif(motifs.heuristic_scores(totals), studies_table),
+    )
+
+
 def study_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abundance and report rows whose study is missing from the study table."""
     return studies.study_reference_check(

@@ -2,13 +2,17 @@
 
 Each job takes ``(spark, data_dir, out_dir=None)``, writes its tables under
 ``out_dir`` (by default a new folder under the shared checkpoint folder) and
-returns the rows of its main table, read back from what was written so that
-nothing is computed twice. Tables already complete in ``out_dir`` are kept,
-so re-running a stopped job only writes what is missing.
+returns rows read back from what was written, so that nothing is computed
+twice. Tables already complete in ``out_dir`` are kept, so re-running a stopped
+job only computes and writes what is missing.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +20,21 @@ from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
 from proteodelta.operators import matrix, motifs, network
 from proteodelta.plans import inputs
-from proteodelta.sources.sinks import write_table
-from proteodelta.sources.storage import scratch_path
-
-# File names of the ten result tables of a full analysis.
-TABLE_DE_ALL = "de_all"
-TABLE_SIGNIFICANT = "de_significant"
-TABLE_VOLCANO = "volcano_points"
-TABLE_HEATMAP = "heatmap_top50"
-TABLE_PATHWAY_TOP = "pathway_top_terms"
-TABLE_PROCESS = "process_ontology_enrichment"
-TABLE_NETWORK_STATS = "network_stats"
-TABLE_NETWORK_EDGES = "network_edges"
-TABLE_MOTIF_ENRICHMENT = "motif_enrichment"
-TABLE_MOTIF_MATRIX = "protein_motif_counts"
+from proteodelta.sources.current import current_rows
+from proteodelta.sources.sinks import stored
+from proteodelta.sources.storage import materialize, scratch_path
+from proteodelta.sources.tables import read_abundance
+from proteodelta.sources.textfiles import read_gene_set_lines, read_interaction_lines
+
+
+class Sources(NamedTuple):
+    """What a whole analysis reads: current abundance rows, studies, proteins, gene-set lines and cleaned edges."""
+
+    current: DataFrame
+    studies: DataFrame
+    proteins: DataFrame
+    pathways: DataFrame
+    edges: DataFrame
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -48,92 +53,118 @@ def _process_table(enrichment: DataFrame) -> DataFrame:
 
 def _pathway_top(enrichment: DataFrame) -> DataFrame:
     top = enr.top_terms(enrichment.where(F.col("library") == enr.PATHWAY_LIBRARY))
-    return top.select("study_id", "library", "rank", "term", "overlap", "p_value", "p_adj", "combined_score", "genes")
+    return top.select("study_id", "library", "rank", "term", "overlap", "p_value", "p_adj", "combined_score")
+
+
+def _network_table(studies: DataFrame, sub: DataFrame) -> DataFrame:
+    comps = network.components(sub)
+    return network.network_stats(studies, sub, comps, network.connected_diameters(sub, comps))
+
+
+def _motif_table(groups: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Totals and heuristic scores of every study and motif, sorted by the heuristic p."""
+    totals = motifs.motif_totals(groups, motifs.motif_hits(sequences))
+    both = totals.join(motifs.heuristic_scores(totals), ["study_id", "motif"])
+    return both.orderBy("study_id", F.col("p_value").asc_nulls_last(), "motif")
+
+
+def write_analysis(spark: SparkSession, sources: Sources, out: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write the ten result tables of a whole analysis under ``out`` and return them, read back, by name.
+
+    The differential table comes first and the others start from what was written
+    of it, so abundance is read once.
+    """
+    table = {}
+
+    def write(name: str, build) -> DataFrame:
+        table[name] = stored(spark, f"{out}/{name}", build, fmt)
+        return table[name]
+
+    de = write("de_all", lambda: de_ops.differential_expression(sources.current))
+    sig = write("de_significant", lambda: de_ops.significant(de).orderBy("study_id", F.col("log2fc").desc(), "protein_id"))
+    write("volcano", lambda: sig)
+    write("heatmap_top50", lambda: matrix.top_effect_proteins(sig))
+
+    genes = enr.significant_gene_list(sig)
+
+    @functools.cache
+    def enrichment() -> DataFrame:
+        wanted = sources.pathways.where(F.col("library").isin(enr.PATHWAY_LIBRARY, enr.PROCESS_LIBRARY))
+        return materialize(enr.over_representation(genes, enr.gene_set_membership(wanted)))
+
+    write("pathway_top20", lambda: _pathway_top(enrichment()))
+    write("process_ontology", lambda: _process_table(enrichment()))
+
+    sub = write("network_edges", lambda: network.subnetwork(sources.edges, genes))
+    write("network_stats", lambda: _network_table(sources.studies, sub))
+
+    sequences = motifs.gene_sequences(sources.proteins)
+    groups = motifs.motif_groups(genes, de, sequences)
+    write("motif_enrichment", lambda: _motif_table(groups, sequences))
+    write("motif_counts", lambda: motifs.motif_matrix(groups, sequences))
+    return table
 
 
 def enrichment_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write the pathway top-20 and the full process-ontology enrichment per study."""
+    """Write the pathway top-20 and the full process-ontology enrichment per study; returns the latter."""
     out = _out(spark, out_dir, "enrichment_report")
-    enrichment = inputs.enrichment(spark, data_dir)
-    write_table(_pathway_top(enrichment), f"{out}/{TABLE_PATHWAY_TOP}", fmt, resume=True)
-    write_table(_process_table(enrichment), f"{out}/{TABLE_PROCESS}", fmt, resume=True)
-    return spark.read.format(fmt).load(f"{out}/{TABLE_PROCESS}")
+    enrichment = functools.cache(lambda: materialize(inputs.enrichment(spark, data_dir)))
+    stored(spark, f"{out}/pathway_top20", lambda: _pathway_top(enrichment()), fmt)
+    return stored(spark, f"{out}/process_ontology", lambda: _process_table(enrichment()), fmt)
 
 
 def network_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write each study's significant subnetwork edges and its statistics."""
+    """Write each study's significant subnetwork edges and its statistics; returns the latter."""
     out = _out(spark, out_dir, "network_report")
-    edges_path = f"{out}/{TABLE_NETWORK_EDGES}"
-    write_table(inputs.subnetwork(spark, data_dir), edges_path, fmt, resume=True)
-    sub = spark.read.format(fmt).load(edges_path)
-    comps = network.components(sub)
-    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
-    write_table(stats, f"{out}/{TABLE_NETWORK_STATS}", fmt, resume=True)
-    return spark.read.format(fmt).load(f"{out}/{TABLE_NETWORK_STATS}")
-
-
-def _motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = inputs.totals(spark, data_dir)
-    scores = motifs.heuristic_scores(totals)
-    return totals.join(scores, ["study_id", "motif"]).orderBy("study_id", F.col("p_value").asc_nulls_last(), "motif")
+    sub = stored(spark, f"{out}/network_edges", lambda: inputs.subnetwork(spark, data_dir), fmt)
+    return stored(spark, f"{out}/network_stats", lambda: _network_table(inputs.studies(spark, data_dir), sub), fmt)
 
 
 def motif_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write the motif enrichment table (sorted by the heuristic p) and the foreground motif table."""
+    """Write the foreground motif table and the motif enrichment table (sorted by the heuristic p); returns the latter."""
     out = _out(spark, out_dir, "motif_report")
-    write_table(_motif_enrichment(spark, data_dir), f"{out}/{TABLE_MOTIF_ENRICHMENT}", fmt, resume=True)
-    fg = motifs.motif_matrix(inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir))
-    write_table(fg, f"{out}/{TABLE_MOTIF_MATRIX}", fmt, resume=True)
-    return spark.read.format(fmt).load(f"{out}/{TABLE_MOTIF_ENRICHMENT}")
+    groups, sequences = inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir)
+    stored(spark, f"{out}/motif_counts", lambda: motifs.motif_matrix(groups, sequences), fmt)
+    return stored(spark, f"{out}/motif_enrichment", lambda: _motif_table(groups, sequences), fmt)
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Run the whole analysis per study and write the ten result tables; resumable.
+    """Run the whole analysis of a folder of tables and write its ten result tables; resumable.
 
-    The differential table is written first and every later table reads it
-    back, so the statistics are computed once. Returns one row per table:
-    its name, location and row count.
+    Returns one row per table: its name, location and row count.
     """
     out = _out(spark, out_dir, "full_analysis")
-    de_path = f"{out}/{TABLE_DE_ALL}"
-    write_table(inputs.differential(spark, data_dir), de_path, fmt, resume=True)
-    de = spark.read.format(fmt).load(de_path)
-    sig = de_ops.significant(de)
-    write_table(sig.orderBy("study_id", F.col("log2fc").desc(), "protein_id"), f"{out}/{TABLE_SIGNIFICANT}", fmt, resume=True)
-    write_table(de_ops.volcano_points(de_ops.classify(de)), f"{out}/{TABLE_VOLCANO}", fmt, resume=True)
-    write_table(matrix.top_effect_proteins(sig), f"{out}/{TABLE_HEATMAP}", fmt, resume=True)
-
-    gene_list = enr.significant_gene_list(sig)
-    enrichment = enr.over_representation(gene_list, inputs.membership(spark, data_dir))
-    write_table(_pathway_top(enrichment), f"{out}/{TABLE_PATHWAY_TOP}", fmt, resume=True)
-    write_table(_process_table(enrichment), f"{out}/{TABLE_PROCESS}", fmt, resume=True)
-
-    edges_path = f"{out}/{TABLE_NETWORK_EDGES}"
-    write_table(network.subnetwork(inputs.edges(spark, data_dir), gene_list), edges_path, fmt, resume=True)
-    sub = spark.read.format(fmt).load(edges_path)
-    comps = network.components(sub)
-    stats = network.network_stats(inputs.studies(spark, data_dir), sub, comps, network.connected_diameters(sub, comps))
-    write_table(stats, f"{out}/{TABLE_NETWORK_STATS}", fmt, resume=True)
-
-    sequences = inputs.sequences(spark, data_dir)
-    current = inputs.current(spark, data_dir)
-    groups = motifs.motif_groups(gene_list, current, sequences)
-    totals = motifs.motif_totals(groups, motifs.motif_hits(sequences))
-    enrichment_table = totals.join(motifs.heuristic_scores(totals), ["study_id", "motif"]).orderBy(
-        "study_id", F.col("p_value").asc_nulls_last(), "motif"
+    pathways = inputs.read_table(spark, data_dir, "pathways")
+    sources = Sources(
+        inputs.current(spark, data_dir), inputs.studies(spark, data_dir), inputs.proteins(spark, data_dir), pathways,
+        inputs.edges(spark, data_dir),
     )
-    write_table(enrichment_table, f"{out}/{TABLE_MOTIF_ENRICHMENT}", fmt, resume=True)
-    write_table(motifs.motif_matrix(groups, sequences), f"{out}/{TABLE_MOTIF_MATRIX}", fmt, resume=True)
+    counted = [
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), F.lit(f"{out}/{name}").alias("path"), "rows")
+        for name, table in write_analysis(spark, sources, out, fmt).items()
+    ]
+    return functools.reduce(DataFrame.unionByName, counted)
 
-    names = [
-        TABLE_DE_ALL, TABLE_SIGNIFICANT, TABLE_VOLCANO, TABLE_HEATMAP, TABLE_PATHWAY_TOP, TABLE_PROCESS,
-        TABLE_NETWORK_STATS, TABLE_NETWORK_EDGES, TABLE_MOTIF_ENRICHMENT, TABLE_MOTIF_MATRIX,
+
+def analyse_files(
+    spark: SparkSession, exports: str, interactions: str, gene_sets: Mapping[str, str], studies: DataFrame,
+    proteins: DataFrame, out_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole analysis from text files and write its ten result tables as headed CSV; resumable.
+
+    ``exports`` are headed CSV files of abundance, ``interactions`` tab-separated lines, and
+    ``gene_sets`` names the file of term lines of each library. Returns (table_name,
+    study_id, rows): how many records of a study each CSV table holds.
+    """
+    out = _out(spark, out_dir, "file_analysis")
+    libraries = [read_gene_set_lines(spark, path, library) for library, path in sorted(gene_sets.items())]
+    sources = Sources(
+        current_rows(read_abundance(spark, exports, "csv")), studies, proteins,
+        functools.reduce(DataFrame.unionByName, libraries),
+        network.interaction_edges(read_interaction_lines(spark, interactions), "score"),
+    )
+    counted = [
+        table.groupBy("study_id").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "study_id", "rows")
+        for name, table in write_analysis(spark, sources, out, "csv").items()
     ]
-    manifest = None
-    for name in names:
-        path = f"{out}/{name}"
-        counted = spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
-        )
-        manifest = counted if manifest is None else manifest.unionByName(counted)
-    return manifest
+    return functools.reduce(DataFrame.unionByName, counted)

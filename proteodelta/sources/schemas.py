@@ -90,6 +90,11 @@ TERM_REPORTS = T.StructType(
     ]
 )
 
+# Imported results that carry the term names of the gene-set tables; a term may be imported again.
+SERVICE_RESULTS = T.StructType(
+    [T.StructField("result_id", T.LongType()), *TERM_REPORTS.fields[1:], T.StructField("imported_at", T.TimestampType())]
+)
+
 TABLE_SCHEMAS = {
     "abundance": ABUNDANCE_RAW,
     "studies": STUDIES,
@@ -97,4 +102,5 @@ TABLE_SCHEMAS = {
     "protein_links": PROTEIN_LINKS,
     "pathways": PATHWAYS,
     "term_reports": TERM_REPORTS,
+    "service_results": SERVICE_RESULTS,
 }

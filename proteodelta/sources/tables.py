@@ -35,7 +35,8 @@ def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
         # Every CSV column is read as text; types are applied explicitly below.
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        # A quote inside a quoted cell is doubled, as spreadsheets write it.
+        reader = reader.option("header", "true").option("inferSchema", "false").option("escape", '"')
     return reader.load(path)
 
 

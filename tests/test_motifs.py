@@ -52,3 +52,21 @@ def test_heuristic_cases(spark):
     assert out["B"]["odds_ratio"] == pytest.approx(-0.444445, abs=1e-6) and out["B"]["p_value"] == pytest.approx(0.772699, abs=1e-6)
     assert out["C"]["odds_ratio"] == float("inf")
     assert out["D"]["odds_ratio"] is None
+
+
+def test_motifs_by_direction(spark):
+    # Three of four genes that went up carry WW, one of four that went down does.
+    genes = [("UA", 1.0, "PPY"), ("UB", 1.0, "APPP"), ("UC", 2.0, "PPP"), ("UD", 1.0, "A"), ("DA", -1.0, "PPY"), ("DB", -1.0, "A"), ("DC", -2.0, "A"), ("DD", -1.0, "G")]
+    seqs = spark.createDataFrame([(g, s, len(s)) for g, _, s in genes], "gene string, sequence string, length int")
+    changes = [(1, g, fc) for g, fc, _ in genes] + [(2, g, -fc) for g, fc, _ in genes] + [(3, "UA", 1.0), (1, "UNKNOWN", 1.0), (1, "U", 1.0)]
+    rows = motifs.fisher_by_direction(spark.createDataFrame(changes, "study_id long, gene string, log2fc double"), seqs).collect()
+    assert {(r.study_id, r.motif) for r in rows} == {(s, m[0]) for s in (1, 2) for m in motifs.CATALOG}
+    one, two = (next(r for r in rows if r.study_id == s and r.motif == "WW") for s in (1, 2))
+    assert (one.up_with, one.up_genes, one.down_with, one.down_genes, one.odds_ratio) == (3, 4, 1, 4, 9.0)
+    assert (one.p_value, two.p_value) == pytest.approx((0.485714, 0.485714), abs=1e-6)
+
+
+def test_leading_motif_falls_back(spark):
+    scores = spark.createDataFrame([(1, "WW", 0.5), (1, "CK1", 0.5), (1, "PKA", 0.9), (2, "SH2", None)], "study_id long, motif string, p_value double")
+    found = motifs.leading_motif(scores, spark.createDataFrame([(1,), (2,), (3,)], "study_id long"))
+    assert sorted(map(tuple, found.collect())) == [(1, "CK1", "[ST][ST][ST]"), (2, "PKA", "[RS][KR][T][S]"), (3, "PKA", "[RS][KR][T][S]")]

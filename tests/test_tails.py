@@ -1,4 +1,4 @@
-"""Hypergeometric upper tails against exact fractions, on both sides of the mean."""
+"""Hypergeometric tails against exact fractions, on both sides of the mean."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from proteodelta.functions.stats import hypergeom_upper_tail
+from proteodelta.functions.stats import hypergeom_two_sided, hypergeom_upper_tail
 
 
 def test_upper_tails(spark):
@@ -24,3 +24,15 @@ def test_upper_tails(spark):
             ways = sum(comb(marked, i) * comb(population - marked, drawn - i) for i in range(k, min(marked, drawn) + 1))
             exact = float(Fraction(ways, comb(population, drawn)))
         assert p == pytest.approx(exact, rel=1e-9, abs=1e-10)
+
+
+def test_two_sided(spark):
+    cases = [(k, population, marked, drawn) for population, marked, drawn in [(8, 4, 4), (20, 7, 12), (31, 3, 30), (300, 80, 120), (9, 0, 4)] for k in range(0, min(marked, drawn) + 1)]
+    cases += [(5, 8, 4, 4), (0, 6, 5, 4), (900, 4000, 1000, 2000)]
+    rows = spark.createDataFrame(cases, "k long, population long, marked long, drawn long")
+    for k, population, marked, drawn, p in rows.select("*", hypergeom_two_sided(*map(F.col, ("k", "population", "marked", "drawn"))).alias("p")).collect():
+        ways = [comb(marked, i) * comb(population - marked, drawn - i) for i in range(min(marked, drawn) + 1)]
+        if k >= len(ways) or not ways[k]:
+            assert p is None
+        else:
+            assert p == pytest.approx(float(Fraction(sum(w for w in ways if w <= ways[k]), comb(population, drawn))), rel=1e-8)
