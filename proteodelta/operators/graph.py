@@ -10,16 +10,19 @@ checkpoint folder, so a lost executor only recomputes one round.
   Kiveris et al. (2014): each round is a min-aggregation and a join, and the
   number of rounds grows with the logarithm of the component size rather than
   its diameter. The result names each component by its least node.
-* Diameters run a breadth-first search from every node at once. Sources are
-  packed 64 to a ``long`` bitmask lane, so one BFS level over all sources is
-  one join of the frontier with the adjacency plus a ``bit_or`` aggregation.
-  A group's diameter is the last level at which any source reached a new
-  node. Work is exact: O(V * E / 64) per group.
+* Diameters come from bounds on each node's eccentricity, its distance to the
+  farthest node. A breadth-first search from a node that is e steps from its
+  farthest, and d from some other, bounds the other's eccentricity by
+  max(d, e - d) and e + d (Takes and Kosters, 2013). Each round searches from 64
+  promising nodes of every graph at once, one bit of a ``long`` for each, and then
+  drops all nodes that cannot lie farther out than what was found. Large networks
+  take a few rounds, and no round holds more than one row for each node and level.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from proteodelta.sources.storage import materialize as _checkpointed
 
 MAX_ROUNDS = 10_000
+# Nodes of each graph from which a round searches: bits of a long.
+SOURCES = 64
 
 
 def _undirected(edges: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -96,64 +101,78 @@ def node_degrees(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return ends.groupBy(*group, "node").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def eccentricity_levels(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def _search(sources: DataFrame, adj: DataFrame, group: list[str]) -> list[DataFrame]:
+    """Breadth-first search from some nodes of every graph: for each level, (group..., node, new).
+
+    ``new`` has a bit for each source that reaches the node at that level and not before.
+    """
+    state = _checkpointed(sources.groupBy(*group, "node").agg(F.bit_or("bit").alias("new")).withColumn("seen", F.col("new")))
+    levels = []
+    zero = F.lit(0).cast("long")
+    for _ in range(MAX_ROUNDS):
+        frontier = state.where("new != 0").select(*group, "node", "new")
+        if frontier.isEmpty():
+            return levels
+        levels.append(frontier)
+        spread = frontier.withColumnRenamed("node", "u").join(adj, [*group, "u"])
+        spread = spread.groupBy(*group, F.col("v").alias("node")).agg(F.bit_or("new").alias("reached"))
+        seen, reached = F.coalesce("seen", zero), F.coalesce("reached", zero)
+        state = _checkpointed(state.drop("new").join(spread, [*group, "node"], "full_outer").select(
+            *group, "node", reached.bitwiseAND(F.bitwise_not(seen)).alias("new"), seen.bitwiseOR(reached).alias("seen")
+        ))
+    raise RuntimeError("breadth-first search did not end")
+
+
+def _promising(nodes: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., node, bit): half the sources may lie farthest out, the others in the middle of their graph."""
+    picked, half = [], SOURCES // 2
+    for first, order in ((0, [F.desc("high"), F.desc("degree"), "node"]), (half, ["low", F.desc("degree"), "node"])):
+        # Only the first rows of each task's share go on to the sort of a group.
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_rank") - 1 + first).cast("int"))
+        picked.append(nodes.withColumn("_rank", rank).where(F.col("_rank") <= half).select(*group, "node", bit.alias("bit")))
+    return picked[0].unionByName(picked[1])
+
+
+def diameters(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """(group..., diameter): greatest shortest-path length (in hops) within each group.
 
     A group should be one connected graph (e.g. a study and component); for a
-    disconnected group the value is the greatest finite distance.
+    disconnected group the value is the greatest finite distance. Graphs without
+    an edge between two nodes have no row.
     """
     group = list(group)
     if not group:
-        single = eccentricity_levels(edges.withColumn("_graph", F.lit(0)), ["_graph"])
-        return single.drop("_graph")
+        return diameters(edges.withColumn("_graph", F.lit(0)), ["_graph"]).drop("_graph")
     e = _undirected(edges, group)
-    adj = e.select(*group, F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+    adj = _checkpointed(e.select(*group, F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(*group, F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    adj = _checkpointed(adj)
-    if adj.isEmpty():
-        return adj.select(*group, F.lit(0).alias("diameter")).limit(0)
-    nodes = adj.select(*group, F.col("u").alias("node")).distinct()
-    # Pack sources into lanes of 64: a node's lane comes from its hash bucket
-    # and its rank inside that bucket, so no window spans a whole group.
-    counts = nodes.groupBy(*group).agg(F.count(F.lit(1)).alias("_v"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_v") / 64)).cast("long")
-    hashed = nodes.join(counts, group).withColumn("_h", F.pmod(F.xxhash64("node"), buckets))
-    rn = F.row_number().over(Window.partitionBy(*group, "_h").orderBy("node")) - 1
-    sources = hashed.withColumn("_rn", rn).select(
-        *group,
-        "node",
-        (F.col("_h") * 1_000_000 + F.floor(F.col("_rn") / 64)).alias("lane"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_rn") % 64).cast("int")).alias("bit"),
-    )
-    zero = F.lit(0).cast("long")
-    visited = _checkpointed(sources.groupBy(*group, "lane", "node").agg(F.bit_or("bit").alias("seen")))
-    frontier = visited.select(*group, "lane", "node", F.col("seen").alias("new"))
-    progress = [counts.select(*group, F.lit(0).alias("_lvl"))]
-    for level in range(1, MAX_ROUNDS + 1):
-        reached = frontier.withColumnRenamed("node", "u").join(adj, [*group, "u"])
-        spread = reached.groupBy(*group, "lane", F.col("v").alias("node")).agg(F.bit_or("new").alias("cand"))
-        fresh = spread.join(visited, [*group, "lane", "node"], "left").select(
-            *group,
-            "lane",
-            "node",
-            F.col("cand").bitwiseAND(F.bitwise_not(F.coalesce(F.col("seen"), zero))).alias("new"),
-        )
-        frontier = _checkpointed(fresh.where(F.col("new") != 0))
-        if frontier.isEmpty():
-            break
-        progress.append(frontier.select(*group).distinct().withColumn("_lvl", F.lit(level)))
-        visited = _checkpointed(
-            visited.join(frontier, [*group, "lane", "node"], "full_outer").select(
-                *group,
-                "lane",
-                "node",
-                F.coalesce(F.col("seen"), zero).bitwiseOR(F.coalesce(F.col("new"), zero)).alias("seen"),
-            )
+    ))
+    unbounded = F.lit(1 << 30)
+    nodes = _checkpointed(adj.groupBy(*group, F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("degree")).withColumns(
+        {"low": F.lit(0), "high": unbounded}
+    ))
+    found = nodes.select(*group).distinct().withColumn("diameter", F.lit(0))
+    while not nodes.isEmpty():
+        levels = [level.withColumn("d", F.lit(d)) for d, level in enumerate(_search(_promising(nodes, group), adj, group))]
+        # A source's eccentricity is the last level at which it reaches a node.
+        ends = [level.groupBy(*group, "d").agg(F.bit_or("new").alias("new")) for level in levels]
+        bits = F.explode(F.sequence(F.lit(0), F.lit(SOURCES - 1))).alias("source")
+        reached = reduce(DataFrame.unionByName, ends).select(*group, "d", "new", bits).where(F.expr("shiftright(new, source) & 1") == 1)
+        ecc = reached.groupBy(*group, "source").agg(F.max("d").alias("e"))
+        ecc = _checkpointed(ecc.groupBy(*group).agg(F.collect_list(F.struct("source", "e")).alias("ecc"), F.max("e").alias("farthest")))
+        found = _checkpointed(found.join(ecc.select(*group, "farthest"), group, "left").select(
+            *group, F.greatest("diameter", F.coalesce("farthest", F.lit(0))).alias("diameter")
+        ))
+        own = F.expr("filter(ecc, s -> shiftright(new, s.source) & 1 = 1)")
+        bounds = reduce(DataFrame.unionByName, levels).join(ecc, group).select(
+            *group, "node",
+            F.array_max(F.transform(own, lambda s: F.greatest(F.col("d"), s["e"] - F.col("d")))).alias("_low"),
+            F.array_min(F.transform(own, lambda s: s["e"] + F.col("d"))).alias("_high"),
+        ).groupBy(*group, "node").agg(F.max("_low").alias("_low"), F.min("_high").alias("_high"))
+        closer = nodes.join(bounds, [*group, "node"], "left").select(
+            *group, "node", "degree",
+            F.greatest("low", F.coalesce("_low", "low")).alias("low"), F.least("high", F.coalesce("_high", "high")).alias("high"),
         )
-    else:
-        raise RuntimeError("diameter search did not converge")
-    levels = progress[0]
-    for more in progress[1:]:
-        levels = levels.unionByName(more)
-    return levels.groupBy(*group).agg(F.max("_lvl").cast("int").alias("diameter"))
+        nodes = _checkpointed(closer.join(found, group).where("high > diameter").drop("diameter"))
+    return found

@@ -115,7 +115,7 @@ def component_diameters(sub: DataFrame, comps: DataFrame) -> DataFrame:
     labelled = sub.join(
         comps.select("study_id", F.col("node").alias("node1"), "component"), ["study_id", "node1"]
     )
-    diam = graph.eccentricity_levels(labelled, ["study_id", "component"])
+    diam = graph.diameters(labelled, ["study_id", "component"])
     sizes = comps.groupBy("study_id", "component").agg(F.count(F.lit(1)).alias("nodes"))
     return sizes.join(diam, ["study_id", "component"], "left").select(
         "study_id", "component", "nodes", F.coalesce("diameter", F.lit(0)).cast("int").alias("diameter")

@@ -65,7 +65,7 @@ def test_components_and_diameters_match_bfs(spark, seed):
     got = {r["node"]: r["component"] for r in graph.connected_components(df, ["study_id"]).collect()}
     assert got == comp
     labelled = df.join(spark.createDataFrame(list(comp.items()), "node1 string, component string"), "node1")
-    got_d = {r["component"]: r["diameter"] for r in graph.eccentricity_levels(labelled, ["study_id", "component"]).collect()}
+    got_d = {r["component"]: r["diameter"] for r in graph.diameters(labelled, ["study_id", "component"]).collect()}
     assert got_d == {c: d for c, d in diam.items() if d > 0}
 
 
