@@ -3,7 +3,7 @@
 ``data_dir`` holds the input tables as Parquet (``abundance``, ``studies``,
 ``proteins``, ``protein_links``, ``pathways``, ``term_reports``). A job reads
 only the tables it needs and returns a lazy DataFrame; nothing runs until the
-caller acts on it. Reported doubles are rounded to 9 decimal places.
+caller acts on it, but for jobs that store a table or an interim result first.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from proteodelta.operators import enrichment as enr
 from proteodelta.operators import fdr, matrix, motifs, network, quality, studies
 from proteodelta.operators.ranking import rank_by_size
 from proteodelta.plans import inputs
+from proteodelta.sources.current import current_from_table, upsert_current
+from proteodelta.sources.sinks import stored
 from proteodelta.sources.storage import materialize, scratch_path
 from proteodelta.sources.tables import load_validated
 
@@ -31,8 +33,10 @@ def abundance_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abundance_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows: one per (study, protein), the latest export winning."""
-    return inputs.current(spark, data_dir)
+    """Merge all exports into a new current table, one row per study and protein, and read it."""
+    path = scratch_path(spark, "abundance-current")
+    upsert_current(spark, path, inputs.raw_abundance(spark, data_dir))
+    return current_from_table(spark, path)
 
 
 def export_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +142,8 @@ def term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypergeometric over-representation per study, library and term, BH-adjusted."""
-    return inputs.enrichment(spark, data_dir).select(*ENRICHMENT_COLUMNS)
+    path = scratch_path(spark, "pathway-enrichment")
+    return stored(spark, path, lambda: inputs.enrichment(spark, data_dir).select(*ENRICHMENT_COLUMNS))
 
 
 ENRICHMENT_COLUMNS = (
