@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proteodelta.operators import differential as de_ops
 from proteodelta.operators import enrichment as enr
-from proteodelta.operators import fdr, matrix, motifs, network, quality, studies
+from proteodelta.operators import communities, fdr, matrix, motifs, network, quality, studies
 from proteodelta.operators.ranking import rank_by_size
 from proteodelta.plans import inputs
 from proteodelta.sources.current import current_from_table, upsert_current
@@ -252,6 +252,11 @@ def interaction_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(network.confident(inputs.edges(spark, data_dir)))
 
 
+def network_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Densely linked modules of the whole confident interaction network, with the module of every node."""
+    return communities.modules(network.confident(inputs.edges(spark, data_dir)))
+
+
 def global_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree of every node of the whole confident interaction network."""
     from proteodelta.operators import graph
