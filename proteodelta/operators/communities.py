@@ -56,10 +56,11 @@ def modules(edges: DataFrame, scale: int = 1000) -> DataFrame:
     for _ in range(LEVELS):
         for turn in range(ROUNDS):
             nodes = materialize(_moved(nodes, links, whole, turn))
-            if nodes.where("moves").isEmpty():
+            count = nodes.agg(F.count(F.lit(1)).alias("all"), F.count_if("moves").alias("moves"), F.count_if(F.col("node") != F.col("module")).alias("merged")).first()
+            # The last few moves of a level are left to the next one, whose network is smaller.
+            if count["moves"] <= (count["all"] // 10 if count["merged"] else 0):
                 break
-        merged = nodes.where("node != module")
-        if merged.isEmpty():
+        if not count["merged"]:
             break
         renamed = nodes.select(F.col("node").alias("module"), F.col("module").alias("into"))
         members = materialize(members.join(renamed, "module").select("node", F.col("into").alias("module")))
