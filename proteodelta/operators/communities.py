@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proteodelta.sources.storage import materialize
+from proteodelta.sources.storage import rewritten
 
 # Rounds of moves for each size of network, and times that modules are merged into nodes.
 ROUNDS = 12
@@ -49,13 +49,13 @@ def modules(edges: DataFrame, scale: int = 1000) -> DataFrame:
     """
     weight = F.round(F.col("score") * scale).cast("long").alias("weight")
     pairs = edges.where("node1 != node2").select(F.col("node1").alias("a"), F.col("node2").alias("b"), weight).where("weight > 0")
-    links = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
-    nodes = materialize(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("module", F.col("node")))
+    links = rewritten(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")))
+    nodes = rewritten(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("module", F.col("node")))
     members = nodes.select("node", "module")
     whole = nodes.agg(F.sum("strength")).first()[0] or 0
     for _ in range(LEVELS):
         for turn in range(ROUNDS):
-            nodes = materialize(_moved(nodes, links, whole, turn))
+            nodes = rewritten(_moved(nodes, links, whole, turn))
             count = nodes.agg(F.count(F.lit(1)).alias("all"), F.count_if("moves").alias("moves"), F.count_if(F.col("node") != F.col("module")).alias("merged")).first()
             # The last few moves of a level are left to the next one, whose network is smaller.
             if count["moves"] <= (count["all"] // 10 if count["merged"] else 0):
@@ -63,10 +63,10 @@ def modules(edges: DataFrame, scale: int = 1000) -> DataFrame:
         if not count["merged"]:
             break
         renamed = nodes.select(F.col("node").alias("module"), F.col("module").alias("into"))
-        members = materialize(members.join(renamed, "module").select("node", F.col("into").alias("module")))
+        members = rewritten(members.join(renamed, "module").select("node", F.col("into").alias("module")))
         for end in ("a", "b"):
             links = links.join(nodes.select(F.col("node").alias(end), F.col("module").alias("into")), end).drop(end).withColumnRenamed("into", end)
-        links = materialize(links.where("a != b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(nodes.groupBy(F.col("module").alias("node")).agg(F.sum("strength").alias("strength")).withColumn("module", F.col("node")))
+        links = rewritten(links.where("a != b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        nodes = rewritten(nodes.groupBy(F.col("module").alias("node")).agg(F.sum("strength").alias("strength")).withColumn("module", F.col("node")))
     named = members.groupBy("module").agg(F.min("node").alias("name"), F.count(F.lit(1)).alias("size"))
     return members.join(named, "module").select("node", F.col("name").alias("module"), "size")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proteodelta.sources.storage import materialize as _checkpointed
+from proteodelta.sources.storage import rewritten
 
 MAX_ROUNDS = 10_000
 # Nodes of each graph from which a round searches: bits of a long.
@@ -106,7 +107,7 @@ def _search(sources: DataFrame, adj: DataFrame, group: list[str]) -> list[DataFr
 
     ``new`` has a bit for each source that reaches the node at that level and not before.
     """
-    state = _checkpointed(sources.groupBy(*group, "node").agg(F.bit_or("bit").alias("new")).withColumn("seen", F.col("new")))
+    state = rewritten(sources.groupBy(*group, "node").agg(F.bit_or("bit").alias("new")).withColumn("seen", F.col("new")))
     levels = []
     zero = F.lit(0).cast("long")
     for _ in range(MAX_ROUNDS):
@@ -117,7 +118,7 @@ def _search(sources: DataFrame, adj: DataFrame, group: list[str]) -> list[DataFr
         spread = frontier.withColumnRenamed("node", "u").join(adj, [*group, "u"])
         spread = spread.groupBy(*group, F.col("v").alias("node")).agg(F.bit_or("new").alias("reached"))
         seen, reached = F.coalesce("seen", zero), F.coalesce("reached", zero)
-        state = _checkpointed(state.drop("new").join(spread, [*group, "node"], "full_outer").select(
+        state = rewritten(state.drop("new").join(spread, [*group, "node"], "full_outer").select(
             *group, "node", reached.bitwiseAND(F.bitwise_not(seen)).alias("new"), seen.bitwiseOR(reached).alias("seen")
         ))
     raise RuntimeError("breadth-first search did not end")
