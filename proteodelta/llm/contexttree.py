@@ -5,22 +5,24 @@ at its end. Every byte is eight binary decisions. For each decision the tree
 holds Krichevsky-Trofimov estimates in the context of the last 0 to ``DEPTH``
 bytes, and context-tree weighting mixes them across all depths by how well each
 has coded the corpus. The result is a proper probability, given as log10 and as
-code length per byte. A context reaches back over the word and ``TAIL`` more
-letters before it.
+code length per byte.
 
 The tree keeps every context of the training texts, so it grows with the corpus
-and is never gathered in one place. Its branches, one for each pair of last
-bytes, are weighted in many tasks; only the two upper levels, at most 65,536
-decisions, go through the driver. Texts are gathered into chunks. The scores of
-the ``COMMON_KEYS`` most frequent grams are broadcast, and each chunk is joined with
-those of its other grams. So are the counts of words, which give a word-frequency
-baseline for comparison.
+and is never gathered in one place. Texts are gathered into chunks, and each chunk
+counts its distinct grams: a byte with its context. The last ``BRANCH`` bytes of a
+context place a gram in one of ``CELLS`` cells. A chunk sends each cell one row with
+its grams, packed to about a byte each. A cell adds them up as they stream by,
+weights its branches of the tree, and sends each chunk the scores of the grams it
+has. Only the levels above the branches go through the driver: at most 2 ** 24
+decisions, and some hundred thousand in prose. Counts of words take the same way
+and give a word-frequency baseline for comparison.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,23 +32,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proteodelta.llm.tokens import split_words
+from proteodelta.llm.tokens import mix64, slices, split_words
 from proteodelta.sources.storage import materialize, scratch_path
 
 DEPTH = 6
-TAIL = 2
 #: Depth from which the tree is split into branches.
-BRANCH = 2
+BRANCH = 3
+#: Cells that the grams are dealt to, and as many for the words.
+CELLS = 1024
 #: Bytes of text in a chunk, about.
 CHUNK_BYTES = 16 << 20
 #: Bytes whose grams are in memory at a time.
 BLOCK_BYTES = 2 << 20
-#: Distinct grams in a task that weights branches, about.
-BRANCH_GRAMS = 1 << 19
-#: Most grams, and most words, whose values are broadcast, at 16 bytes each.
-COMMON_KEYS = 1 << 21
+#: Bytes of packed grams whose branches are weighted at a time, or one cell.
+BRANCH_BYTES = 1 << 19
+#: Scores travel as whole numbers of this part of a decimal digit.
+UNIT = 2.0**-24
+#: Estimates for counts below this come from a table.
+SMALL = 1 << 12
 #: Stands for the end of a text among the words.
-END = xxhash.xxh3_64_intdigest(b" end ") - (1 << 64 if xxhash.xxh3_64_intdigest(b" end ") >> 63 else 0)
+END = np.uint64(xxhash.xxh3_64_intdigest(b" end "))
 
 
 class Bytes(NamedTuple):
@@ -70,12 +75,13 @@ class Nodes(NamedTuple):
 
 
 class Top(NamedTuple):
-    """What the upper levels give each decision below them.
+    """What the upper levels give each decision below them, by its number in order.
 
     ``fixed`` is their share in the chance of a one, ``left`` the weight of deeper
     levels, and ``alone`` the chance where the deeper levels know nothing.
     """
 
+    upper: np.ndarray
     fixed: np.ndarray
     left: np.ndarray
     alone: np.ndarray
@@ -103,14 +109,13 @@ def gram_blocks(text: Bytes) -> Iterator[tuple[int, np.ndarray]]:
     """(place of the first byte, gram of each byte), block by block.
 
     A gram is the byte below its DEPTH predecessors, the latest on top, with zeros
-    where the context has ended.
+    before the start of the text.
     """
     for at in range(0, len(text.data), BLOCK_BYTES):
-        start = max(0, at - DEPTH - TAIL - 1)
+        start = max(0, at - DEPTH)
         data = text.data[start : at + BLOCK_BYTES].astype(np.uint64)
         place = np.arange(len(data))
         oldest = np.zeros(len(data), np.int64)
-        oldest[1:] = np.where(data[:-1] == 32, place[1:] - TAIL - 1, 0)
         begins = text.ends[np.searchsorted(text.ends, start) : np.searchsorted(text.ends, start + len(data))] - start
         oldest[begins] = begins
         reach = place - np.maximum.accumulate(oldest)
@@ -159,9 +164,20 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
+_LOG_GAMMA = {above: _log_gamma(np.arange(SMALL) + above) for above in (0.5, 1.0)}
+
+
+def _log_gamma_above(counts: np.ndarray, above: float) -> np.ndarray:
+    """Log of gamma(count + above); ``above`` is 0.5 or 1."""
+    out = _LOG_GAMMA[above][np.minimum(counts, SMALL - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= SMALL)
+    out[large] = _log_gamma(counts[large] + above)
+    return out
+
+
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+    return _log_gamma_above(zeros, 0.5) + _log_gamma_above(ones, 0.5) - _log_gamma_above(zeros + ones, 1.0) - math.log(math.pi)
 
 
 def _weighted(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +235,8 @@ class Branches:
         out = np.zeros(len(grams))
         for bit in range(8):
             nodes, shares, _, upper = self.weigh(bit)
-            fixed, left, alone = (x[upper] for x in top)
+            at = np.searchsorted(top.upper, upper)
+            fixed, left, alone = (x[at] for x in top[1:])
             for i in range(len(nodes) - 1, -1, -1):
                 level = nodes[i]
                 # A context that the training texts lack leaves the decision to the next shorter one.
@@ -236,66 +253,148 @@ class Branches:
 
 
 def upper_decision(grams: np.ndarray, bit: int) -> np.ndarray:
-    """The last byte of the context, and the byte's leading bits behind a one."""
+    """The last BRANCH - 1 bytes of the context, and the byte's leading bits behind a one."""
     byte = grams & np.uint64(255) | np.uint64(256)
-    return (grams >> np.uint64(8 * DEPTH) << np.uint64(8) | byte >> np.uint64(8 - bit)).astype(np.int64)
+    return (grams >> np.uint64(8 * (DEPTH + 2 - BRANCH)) << np.uint64(8) | byte >> np.uint64(8 - bit)).astype(np.int64)
 
 
 def weigh_top(upper: np.ndarray, deeper: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Top:
-    """Weight the levels without context and with one byte of it."""
-    deeper, zeros, ones = (np.bincount(upper, x, 1 << 16) for x in (deeper, zeros, ones))
-    coded, share = _weighted(_log_estimate(zeros, ones), deeper)
-    a, b, below = (x.reshape(256, 256).sum(0) for x in (zeros, ones, coded))
-    root = np.tile((b + 0.5) / (a + b + 1), 256)
-    root_share = np.tile(_weighted(_log_estimate(a, b), below)[1], 256)
-    one = (ones + 0.5) / (zeros + ones + 1)
-    fixed, left = root_share * root, 1 - root_share
-    alone = np.where(zeros + ones > 0, fixed + left * one, root)
-    return Top(fixed + left * share * one, left * (1 - share), alone)
+    """Weight the levels above the branches, from the sums of ``Branches.summary``."""
+    numbers, place = np.unique(upper, return_inverse=True)
+    keys, levels = numbers, []
+    deeper, zeros, ones = (np.bincount(place, x, len(keys)) for x in (deeper, zeros, ones))
+    for _ in range(BRANCH):
+        coded, share = _weighted(_log_estimate(zeros, ones), deeper)
+        # The byte above the leading bits is the oldest of the context.
+        keys, up = np.unique(keys >> 16 << 8 | keys & 255, return_inverse=True)
+        levels.append((zeros, ones, share, up))
+        deeper, zeros, ones = (np.bincount(up, x, len(keys)) for x in (coded, zeros, ones))
+    fixed, left, alone = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+    for zeros, ones, share, up in reversed(levels):
+        fixed, left, alone = fixed[up], left[up], alone[up]
+        one = (ones + 0.5) / (zeros + ones + 1)
+        alone = np.where(zeros + ones > 0, fixed + left * one, alone)
+        fixed, left = fixed + left * share * one, left * (1 - share)
+    return Top(numbers, fixed, left, alone)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes; equal places of all numbers stand together."""
+    return pa.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int, kind: type = np.int64) -> np.ndarray:
+    """The ``size`` numbers that ``pack`` was given."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, as their packed differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, size, np.uint64), dtype=np.uint64)
+
+
+#: A cell's keys in order and a number for each; ``size`` is how many.
+PACKED = "cell int, size int, keys binary, numbers binary"
+
+
+def deal(keys: np.ndarray, numbers: np.ndarray, cells: np.ndarray) -> pa.Table:
+    """Rows as in PACKED from keys in order, their numbers and their cells."""
+    order = np.argsort(cells, kind="stable")
+    held, starts = np.unique(cells[order], return_index=True)
+    parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)], strict=True)]
+    columns = {
+        "cell": pa.array(held, pa.int32()),
+        "size": pa.array([len(part) for part in parts], pa.int32()),
+        "keys": pa.array([pack_keys(keys[part]) for part in parts], pa.binary()),
+        "numbers": pa.array([pack(numbers[part]) for part in parts], pa.binary()),
+    }
+    return pa.table(columns)
+
+
+def gram_cells(grams: np.ndarray) -> np.ndarray:
+    """The cell of each gram: one for all that share the last BRANCH bytes of context."""
+    return (mix64(grams >> np.uint64(8 * (DEPTH + 1 - BRANCH))) % np.uint64(CELLS)).astype(np.uint16)
+
+
+def word_cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(CELLS) + np.uint64(CELLS)).astype(np.uint16)
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each cell, from rows in order of cells. Only the sums of a cell are in memory."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for cell, own in groupby(rows, lambda row: row["cell"]):
+        waiting, held, size = [], 0, 0
+        for row in own:
+            waiting.append((unpack_keys(row["keys"], row["size"]), unpack(row["numbers"], row["size"])))
+            size += row["size"]
+            if size > 2 * held + BRANCH_BYTES:
+                waiting = [_summed(*map(np.concatenate, zip(*waiting, strict=True)))]
+                held = size = len(waiting[0][0])
+        keys, numbers = _summed(*map(np.concatenate, zip(*waiting, strict=True)))
+        yield deal(keys, numbers, np.full(len(keys), cell)).combine_chunks().to_batches()[0]
+
+
+def _branches(rows: pa.RecordBatch) -> Branches:
+    sizes = rows.column("size").to_pylist()
+    keys = map(unpack_keys, rows.column("keys").to_pylist(), sizes)
+    return Branches(np.concatenate(list(keys)), np.concatenate(list(map(unpack, rows.column("numbers").to_pylist(), sizes))))
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
-    """(key, n, value): log10 probability of each gram's byte, from (key, n) with each gram once.
+    """Rows as in PACKED, with the score of each gram's byte in its context for the count of the gram.
 
-    ``n`` counts the gram in training texts and may be 0.
+    Each cell is one row. A score is a log10 probability without its sign, in
+    units of UNIT. Counts may be 0, for grams that the training texts lack.
     """
-    tasks = max(1, math.ceil(grams.count() / BRANCH_GRAMS))
-    branch = F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH + 1 - BRANCH))), F.lit(tasks))
-    branches = grams.groupBy(branch.alias("branch"))
 
-    def read(rows: pa.Table) -> Branches:
-        return Branches(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "keys", BRANCH_BYTES):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _branches(rows).summary())], ["upper", "deeper", "zeros", "ones"])
 
-    def summarise(rows: pa.Table) -> pa.Table:
-        return pa.table(dict(zip(("upper", "deeper", "zeros", "ones"), read(rows).summary(), strict=True)))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "keys", BRANCH_BYTES):
+            scores = np.rint(_branches(rows).scores(top.value) / -UNIT).astype(np.int64)
+            ends = np.cumsum(rows.column("size").to_numpy())
+            numbers = pa.array([pack(part) for part in np.split(scores, ends[:-1])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("cell", "size", "keys")), numbers], ["cell", "size", "keys", "numbers"])
 
-    def score(rows: pa.Table) -> pa.Table:
-        return pa.table({"key": rows.column("key"), "n": rows.column("n"), "value": read(rows).scores(top.value)})
-
-    below = branches.applyInArrow(summarise, "upper long, deeper double, zeros double, ones double")
+    below = grams.mapInArrow(summarise, "upper long, deeper double, zeros double, ones double")
     sums = below.groupBy("upper").agg(*(F.sum(c).alias(c) for c in ("deeper", "zeros", "ones"))).toArrow()
     top = grams.sparkSession.sparkContext.broadcast(weigh_top(*(sums[c].to_numpy() for c in ("upper", "deeper", "zeros", "ones"))))
-    return branches.applyInArrow(score, "key long, n long, value double")
-
+    return grams.mapInArrow(score, PACKED)
 
-def is_common(values: DataFrame) -> Column:
-    """Column: whether a key's ``n`` is high enough to be one of at most COMMON_KEYS."""
-    magnitude = F.length(F.bin("n"))
-    sizes = values.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect()
-    within = [r.magnitude for r, held in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if held <= COMMON_KEYS]
-    return magnitude >= min(within, default=65)
 
+def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of chunks with the numbers that their cell has for their keys.
 
-def sorted_values(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their values; behind them a key with value 0, for lookups beyond the greatest."""
-    held = values.select("key", "value").toArrow().sort_by("key")
-    return np.append(held["key"].to_numpy(), np.int64(-1)), np.append(held["value"].to_numpy(), 0.0)
+    Rows come in order of cells; the first of a cell has no chunk and holds its numbers.
+    """
+    known, numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in batches:
+        given = []
+        for row in batch.to_pylist():
+            keys = unpack_keys(row["keys"], row["size"])
+            if row["chunk"] is None:
+                known, numbers = keys, unpack(row["numbers"], row["size"])
+            else:
+                given.append(pack(numbers[np.searchsorted(known, keys)]))
+        asked = batch.filter(batch.column("chunk").is_valid())
+        yield pa.RecordBatch.from_arrays([*(asked.column(c) for c in ("chunk", "cell", "size", "keys")), pa.array(given, pa.binary())], ["chunk", "cell", "size", "keys", "numbers"])
 
 
-def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place of each wanted key among those of ``sorted_values``, whether it is there)."""
-    at = np.searchsorted(keys[:-1], wanted)
-    return at, keys[at] == wanted
+def _sorted_numbers(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the rows in order, and their numbers."""
+    sizes = rows.column("size").to_pylist()
+    keys = np.concatenate([np.empty(0, np.uint64), *map(unpack_keys, rows.column("keys").to_pylist(), sizes)])
+    numbers = np.concatenate([np.empty(0, np.int64), *map(unpack, rows.column("numbers").to_pylist(), sizes)])
+    order = np.argsort(keys)
+    return keys[order], numbers[order]
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -320,42 +419,38 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         texts, learnt = pa.concat_arrays(chunk.column("text").chunks), chunk.column("training").to_numpy()
         words = split_words(texts)
         times = np.bincount(words.codes, np.repeat(learnt, np.diff(words.starts)), len(words.distinct))
-        hashes, times = _summed(np.append(words.hashes(lower=True).view(np.int64), np.int64(END)), np.append(times, learnt.sum()).astype(np.int64))
+        hashes, times = _summed(np.append(words.hashes(lower=True), END), np.append(times, learnt.sum()).astype(np.int64))
         seen, often = count_grams(texts.filter(pa.array(learnt)))
         others, _ = count_grams(texts.filter(pa.array(~learnt)))
         grams, often = _summed(np.concatenate([seen, others]), np.concatenate([often, np.zeros(len(others), np.int64)]))
-        keys = np.concatenate([hashes, grams.view(np.int64)])
-        number = np.full(len(keys), chunk.column("chunk")[0].as_py())
-        return pa.table({"key": keys, "is_gram": np.arange(len(keys)) >= len(hashes), "chunk": number, "n": np.concatenate([times, often])})
+        dealt = pa.concat_tables([deal(grams, often, gram_cells(grams)), deal(hashes, times, word_cells(hashes))])
+        return dealt.add_column(0, "chunk", pa.array(np.full(len(dealt), chunk.column("chunk")[0].as_py())))
 
     path = scratch_path(spark, "grams-and-words")
-    counted = chunked.select("chunk", "text", "training").groupBy("chunk").applyInArrow(count, "key long, is_gram boolean, chunk long, n long")
-    counted.write.option("compression", "zstd").parquet(path)
+    chunked.select("chunk", "text", "training").groupBy("chunk").applyInArrow(count, f"chunk long, {PACKED}").write.parquet(path)
     seen = spark.read.parquet(path)
-    totals = materialize(seen.groupBy("is_gram", "key").agg(F.sum("n").alias("n")))
-    words = totals.where("not is_gram and n > 0").select("key", "n", F.col("n").cast("double").alias("value"))
-    grams = materialize(gram_scores(totals.where("is_gram").select("key", "n")))
-    vocabulary, tokens = words.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    kinds = [(words, is_common(words)), (grams, is_common(grams))]
-    common = spark.sparkContext.broadcast([sorted_values(values.where(chosen)) for values, chosen in kinds])
-
-    def drop_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = materialize(seen.drop("chunk").repartition("cell").sortWithinPartitions("cell").mapInArrow(add_up, PACKED))
+    grams, words = sums.where(F.col("cell") < CELLS), sums.where(F.col("cell") >= CELLS)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            in_words, in_grams = (_places(keys, batch.column("key").to_numpy())[1] for keys, _ in common.value)
-            yield batch.filter(pa.array(~np.where(batch.column("is_gram").to_numpy(zero_copy_only=False), in_grams, in_words)))
-
-    def score(chunk: pa.Table, rare: pa.Table) -> pa.Table:
-        texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), rare.column("is_gram").to_numpy()
-        known = []
-        for (keys, values), own in zip(common.value, (~is_gram, is_gram), strict=True):
-            keys, values = np.append(keys[:-1], rare.column("key").to_numpy()[own]), np.append(values[:-1], rare.column("value").to_numpy()[own])
-            order = np.argsort(keys)
-            known.append((np.append(keys[order], np.int64(-1)), np.append(values[order], 0.0)))
-        (word_keys, often), (gram_keys, scores) = known
-        tree_score, n_bytes = text_scores(texts, gram_keys[:-1].view(np.uint64), scores)
+            times = list(map(unpack, batch.column("numbers").to_pylist(), batch.column("size").to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array([int(f(x)) for x in times], pa.int64()) for f in (np.count_nonzero, np.sum)], ["kinds", "tokens"])
+
+    measured = words.mapInArrow(measure, "kinds long, tokens long")
+    vocabulary, tokens = measured.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("kinds", "tokens"))).first()
+    known = gram_scores(grams).union(words).select(F.lit(None).cast("long").alias("chunk"), "*")
+    # Nulls come first, so each cell's own row stands before those of the chunks.
+    asked = known.union(seen.select(known.columns)).repartition("cell").sortWithinPartitions("cell", "chunk")
+    answers = asked.mapInArrow(answer, f"chunk long, {PACKED}")
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, is_gram = pa.concat_arrays(chunk.column("text").chunks), pc.less(answers.column("cell"), CELLS)
+        grams, scores = _sorted_numbers(answers.filter(is_gram))
+        tree_score, n_bytes = text_scores(texts, grams, scores * -UNIT)
         split = split_words(texts)
-        at, there = _places(word_keys, np.append(split.hashes(lower=True).view(np.int64), np.int64(END)))
-        many = np.where(there, often[at], 0)
+        hashes, often = _sorted_numbers(answers.filter(pc.invert(is_gram)))
+        many = often[np.searchsorted(hashes, np.append(split.hashes(lower=True), END))]
         # Sums over the words of a text as differences, since a text may have none.
         per_word = np.log10(many + 0.5)[split.codes], (many > 0)[split.codes]
         logs, n_known = (np.diff(np.concatenate([[0], np.cumsum(x, dtype=float)])[split.starts]) for x in per_word)
@@ -368,10 +463,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         }
         return pa.table({"id": chunk.column("id"), "training": chunk.column("training"), **columns})
 
-    others = [values.where(~chosen).select("key", "value", F.lit(kind).alias("is_gram")) for kind, (values, chosen) in zip((False, True), kinds, strict=True)]
-    rare = seen.select("key", "is_gram", "chunk").mapInArrow(drop_common, "key long, is_gram boolean, chunk long").join(others[0].union(others[1]), ["key", "is_gram"])
     result = f"id {kind}, training boolean, n_tokens long, n_known long, log_counts double, score double, n_bytes long"
-    scored = chunked.groupBy("chunk").cogroup(rare.groupBy("chunk")).applyInArrow(score, result)
+    scored = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, result)
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + 0.5 * (vocabulary + 1))
     return scored.select(
         F.col("id").alias(id_col),
