@@ -43,7 +43,7 @@ CELLS = 1024
 #: Bytes of text in a chunk, about.
 CHUNK_BYTES = 16 << 20
 #: Bytes whose grams are in memory at a time.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes of packed grams whose branches are weighted at a time, or one cell.
 BRANCH_BYTES = 1 << 19
 #: Scores travel as whole numbers of this part of a decimal digit.
@@ -132,11 +132,21 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _added(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts in order and the sums of their counts; few parts are in memory at a time."""
+    waiting, held, size = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0, 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size > held + BLOCK_BYTES:
+            waiting = [_summed(*map(np.concatenate, zip(*waiting, strict=True)))]
+            held = size = len(waiting[0][0])
+    return _summed(*map(np.concatenate, zip(*waiting, strict=True)))
+
+
 def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams of the texts, in order, and how often each occurs."""
-    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-    parts += [np.unique(grams, return_counts=True) for _, grams in gram_blocks(coded_bytes(texts))]
-    return _summed(*map(np.concatenate, zip(*parts, strict=True)))
+    return _added(np.unique(grams, return_counts=True) for _, grams in gram_blocks(coded_bytes(texts)))
 
 
 def text_scores(texts: pa.Array, known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,12 +154,9 @@ def text_scores(texts: pa.Array, known: np.ndarray, scores: np.ndarray) -> tuple
     text = coded_bytes(texts)
     total, begins = np.zeros(len(texts)), np.concatenate([[0], text.ends])
     for at, grams in gram_blocks(text):
-        codes = pa.array(grams).dictionary_encode()
-        distinct = codes.dictionary.to_numpy()
-        order = np.argsort(distinct)  # Sorted lookups stay in the processor's cache.
-        value = np.empty(len(distinct))
-        value[order] = scores[np.searchsorted(known, distinct[order])]
-        each = value[codes.indices.to_numpy()]
+        order = np.argsort(grams)  # Sorted lookups stay in the processor's cache.
+        each = np.empty(len(grams))
+        each[order] = scores[np.searchsorted(known, grams[order])]
         inside = slice(np.searchsorted(text.ends, at, "right"), np.searchsorted(text.ends, at + len(grams)) + 1)
         total[inside] += np.add.reduceat(each, np.maximum(begins[inside] - at, 0))
     return total, np.diff(begins)
@@ -329,14 +336,7 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each cell, from rows in order of cells. Only the sums of a cell are in memory."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for cell, own in groupby(rows, lambda row: row["cell"]):
-        waiting, held, size = [], 0, 0
-        for row in own:
-            waiting.append((unpack_keys(row["keys"], row["size"]), unpack(row["numbers"], row["size"])))
-            size += row["size"]
-            if size > 2 * held + BRANCH_BYTES:
-                waiting = [_summed(*map(np.concatenate, zip(*waiting, strict=True)))]
-                held = size = len(waiting[0][0])
-        keys, numbers = _summed(*map(np.concatenate, zip(*waiting, strict=True)))
+        keys, numbers = _added((unpack_keys(row["keys"], row["size"]), unpack(row["numbers"], row["size"])) for row in own)
         yield deal(keys, numbers, np.full(len(keys), cell)).combine_chunks().to_batches()[0]
 
 
