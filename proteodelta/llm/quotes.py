@@ -4,7 +4,8 @@ Messages of mailing lists and forums quote what they answer with ``>`` before
 each line, once per level. Taking one ``>`` off a quoted passage gives what stood
 in the message it came from. Replies often quote a part only, so messages are
 compared by pieces: runs of lines of one level, such runs together with the
-passages before them, and whole texts. Pieces are hashed, and the longest one that
+passages before them, and whole texts. Pieces are hashed, runs of lines from the
+hashes of their lines, so a long message costs little more than its length. The longest piece that
 a reply shares with another message gives its parent. Conversations are the trees
 of these links, and quotes are dropped from their texts.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -26,27 +28,60 @@ from proteodelta.sources.storage import materialize
 _MARKS = re.compile(r"[\s>]*")
 #: Numbers of passages before one that are hashed along with it, to tell apart equal short answers.
 CONTEXTS = (1, 2, 4)
+#: Texts are hashed as the number that their bytes write, modulo this prime.
+PRIME = (1 << 128) - 159
+#: Bytes of messages whose pieces are in memory at a time, or one message.
+SLICE_BYTES = 1 << 20
 
 #: A quote level and the lines of a passage, in lower case and without white space.
 Passage = tuple[int, list[str]]
+#: The hash of a piece and its length in bytes.
+Piece = tuple[bytes, int]
 
 
 def _written(passages: list[Passage]) -> str:
     return "\n".join(">" * level + "".join(lines) for level, lines in passages)
 
 
-def _pieces(passages: list[Passage]) -> Iterator[str]:
+def _hashed(text: str) -> Piece:
+    data = text.encode()
+    return xxhash.xxh3_128_digest(data), len(data)
+
+
+@lru_cache(1 << 16)
+def _power(size: int) -> int:
+    return pow(256, size, PRIME)
+
+
+def runs_of_lines(level: int, lines: list[str]) -> Iterator[Piece]:
+    """All runs of 1, 2, 4, ... lines, and of all lines; line breaks do not count.
+
+    Any run of lines holds one of these that is more than half as long.
+    """
+    marks = int.from_bytes(b"\1" + b">" * level) % PRIME
+    heads, ends = [0], [0]
+    for line in lines:
+        data = line.encode()
+        heads.append(((heads[-1] << 8 * len(data)) + int.from_bytes(data)) % PRIME)
+        ends.append(ends[-1] + len(data))
+    for n in {len(lines), *(1 << k for k in range(len(lines).bit_length()))}:
+        for at in range(len(lines) - n + 1):
+            size = ends[at + n] - ends[at]
+            # What stands before the run gives way to the quote marks.
+            number = (heads[at + n] + (marks - heads[at]) * _power(size)) % PRIME
+            yield number.to_bytes(16), level + size
+
+
+def _pieces(passages: list[Passage]) -> Iterator[Piece]:
     """Parts by which a text can be known: of its least quoted passages, with and without what precedes."""
     least = min(level for level, _ in passages)
     for i, (level, lines) in enumerate(passages):
         if level == least:
-            # Any run of lines holds one of these that is more than half as long.
-            for n in {len(lines), *(1 << k for k in range(len(lines).bit_length()))}:
-                yield from (_written([(level, lines[at : at + n])]) for at in range(len(lines) - n + 1))
-            yield from (_written(passages[i - n : i + 1]) for n in CONTEXTS if n <= i)
+            yield from runs_of_lines(level, lines)
+            yield from (_hashed(_written(passages[i - n : i + 1])) for n in CONTEXTS if n <= i)
 
 
-def read_message(text: str | None) -> tuple[str, str, set[str], set[str]]:
+def read_message(text: str | None) -> tuple[str, Piece, set[Piece], set[Piece]]:
     """(own text, whole text, own pieces, quoted pieces) of a message.
 
     A whole text starts with a line break, which tells it from a piece of a longer one.
@@ -56,8 +91,8 @@ def read_message(text: str | None) -> tuple[str, str, set[str], set[str]]:
     own_text = "\n".join(line for (line, _), (level, _) in zip(lines, levels, strict=True) if not level).strip(" ")
     passages = [(level, [line for _, line in run]) for level, run in groupby((x for x in levels if x[1]), lambda x: x[0])]
     if not passages:
-        return own_text, "", set(), set()
-    whole = "\n" + _written(passages)
+        return own_text, _hashed(""), set(), set()
+    whole = _hashed("\n" + _written(passages))
     quoted = set()
     for is_quote, block in groupby(passages, lambda x: x[0] > 0):
         if is_quote:
@@ -68,7 +103,7 @@ def read_message(text: str | None) -> tuple[str, str, set[str], set[str]]:
                 quoted.update(_pieces([(level - least, lines) for level, lines in block]))
     if inner := [(level - 1, lines) for level, lines in passages if level]:
         merged = [(level, [line for _, lines in run for line in lines]) for level, run in groupby(inner, lambda x: x[0])]
-        quoted.add("\n" + _written(merged))
+        quoted.add(_hashed("\n" + _written(merged)))
     # What a message quotes as well does not come from it.
     return own_text, whole, {whole, *_pieces(passages)} - quoted, quoted
 
@@ -77,16 +112,15 @@ def _read(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text, whole, own, quoted): own text, and hashes of the whole text and of pieces."""
     kind = messages.schema[id_col].dataType.simpleString()
     quote = pa.list_(pa.struct([("piece", pa.binary()), ("size", pa.int32())]))
-    digest = xxhash.xxh3_128_digest
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts, wholes, own, quoted = zip(*map(read_message, batch.column("text").to_pylist()), strict=True)
             columns = [
                 pa.array(texts, pa.string()),
-                pa.array([digest(whole) for whole in wholes], pa.binary()),
-                pa.array([[digest(piece) for piece in pieces] for pieces in own], pa.list_(pa.binary())),
-                pa.array([[{"piece": digest(piece), "size": len(piece)} for piece in pieces] for pieces in quoted], quote),
+                pa.array([piece for piece, _ in wholes], pa.binary()),
+                pa.array([[piece for piece, _ in pieces] for pieces in own], pa.list_(pa.binary())),
+                pa.array(list(map(list, quoted)), quote),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "text", "whole", "own", "quoted"])
 
