@@ -26,6 +26,13 @@ def test_upper_tails(spark):
         assert p == pytest.approx(exact, rel=1e-9, abs=1e-10)
 
 
+def test_upper_tails_of_few_marked_among_very_many(spark):
+    k, population, marked, drawn = 12, 10**10, 20, 4 * 10**9
+    ways = sum(comb(drawn, i) * comb(population - drawn, marked - i) for i in range(k, marked + 1))
+    tail = hypergeom_upper_tail(*map(F.lit, (k, population, marked, drawn)))
+    assert spark.range(1).select(tail).first()[0] == pytest.approx(float(Fraction(ways, comb(population, marked))), rel=1e-9)
+
+
 def test_two_sided(spark):
     cases = [(k, population, marked, drawn) for population, marked, drawn in [(8, 4, 4), (20, 7, 12), (31, 3, 30), (300, 80, 120), (9, 0, 4)] for k in range(0, min(marked, drawn) + 1)]
     cases += [(5, 8, 4, 4), (0, 6, 5, 4), (900, 4000, 1000, 2000)]
