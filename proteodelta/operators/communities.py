@@ -21,17 +21,22 @@ ROUNDS = 12
 LEVELS = 20
 
 
+def _spread(table: DataFrame) -> DataFrame:
+    """Have ``table`` joined by shuffles: over many rounds, copies sent through the driver would add up."""
+    return table.hint("merge")
+
+
 def _moved(nodes: DataFrame, links: DataFrame, whole: int, turn: int) -> DataFrame:
     """One round: (node, strength, module, moves), where ``moves`` tells whether the node found a better module."""
     totals = nodes.groupBy("module").agg(F.sum("strength").alias("total"))
-    near = links.join(nodes.select(F.col("node").alias("b"), "module"), "b").groupBy(F.col("a").alias("node"), "module").agg(F.sum("weight").alias("weight"))
+    near = links.join(_spread(nodes.select(F.col("node").alias("b"), "module")), "b").groupBy(F.col("a").alias("node"), "module").agg(F.sum("weight").alias("weight"))
     # A node without a link into its own module may still stay there.
     near = near.unionByName(nodes.select("node", "module", F.lit(0).cast("long").alias("weight")))
-    near = near.groupBy("node", "module").agg(F.sum("weight").alias("weight")).join(totals, "module")
+    near = near.groupBy("node", "module").agg(F.sum("weight").alias("weight")).join(_spread(totals), "module")
     own = nodes.select("node", "strength", F.col("module").alias("own"))
     others = F.col("total") - F.when(F.col("module") == F.col("own"), F.col("strength")).otherwise(0)
     gain = F.col("weight").cast("double") * whole - F.col("strength").cast("double") * others
-    ranked = near.join(own, "node").select("node", "strength", "own", "module", gain.alias("gain"))
+    ranked = near.join(_spread(own), "node").select("node", "strength", "own", "module", gain.alias("gain"))
     best = ranked.groupBy("node", "strength", "own").agg(
         F.min(F.struct((-F.col("gain")).alias("loss"), "module")).alias("best"),
         F.max(F.when(F.col("module") == F.col("own"), F.col("gain"))).alias("stay"),
@@ -63,10 +68,10 @@ def modules(edges: DataFrame, scale: int = 1000) -> DataFrame:
         if not count["merged"]:
             break
         renamed = nodes.select(F.col("node").alias("module"), F.col("module").alias("into"))
-        members = rewritten(members.join(renamed, "module").select("node", F.col("into").alias("module")))
+        members = rewritten(members.join(_spread(renamed), "module").select("node", F.col("into").alias("module")))
         for end in ("a", "b"):
-            links = links.join(nodes.select(F.col("node").alias(end), F.col("module").alias("into")), end).drop(end).withColumnRenamed("into", end)
+            links = links.join(_spread(nodes.select(F.col("node").alias(end), F.col("module").alias("into"))), end).drop(end).withColumnRenamed("into", end)
         links = rewritten(links.where("a != b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         nodes = rewritten(nodes.groupBy(F.col("module").alias("node")).agg(F.sum("strength").alias("strength")).withColumn("module", F.col("node")))
     named = members.groupBy("module").agg(F.min("node").alias("name"), F.count(F.lit(1)).alias("size"))
-    return members.join(named, "module").select("node", F.col("name").alias("module"), "size")
+    return members.join(_spread(named), "module").select("node", F.col("name").alias("module"), "size")

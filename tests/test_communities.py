@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from proteodelta.operators import communities
 from proteodelta.operators.communities import modules
 
 
@@ -25,3 +26,10 @@ def test_planted_modules_are_found_and_reruns_agree(spark):
 
 def test_network_without_edges(spark):
     assert modules(spark.createDataFrame([], "node1 string, node2 string, score double")).collect() == []
+
+
+def test_rounds_send_no_table_through_the_driver(spark):
+    links = spark.createDataFrame([("A", "B", 900), ("B", "A", 900)], "a string, b string, weight long")
+    nodes = spark.createDataFrame([("A", 900, "A"), ("B", 900, "B")], "node string, strength long, module string")
+    plan = communities._moved(nodes, links, 1800, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
