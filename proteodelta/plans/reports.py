@@ -63,7 +63,7 @@ def _network_table(studies: DataFrame, sub: DataFrame) -> DataFrame:
 
 def _motif_table(groups: DataFrame, sequences: DataFrame) -> DataFrame:
     """Totals and heuristic scores of every study and motif, sorted by the heuristic p."""
-    totals = motifs.motif_totals(groups, motifs.motif_hits(sequences))
+    totals = materialize(motifs.motif_totals(groups, motifs.scan(sequences)))
     both = totals.join(motifs.heuristic_scores(totals), ["study_id", "motif"])
     return both.orderBy("study_id", F.col("p_value").asc_nulls_last(), "motif")
 
@@ -99,9 +99,9 @@ def write_analysis(spark: SparkSession, sources: Sources, out: str, fmt: str = "
     write("network_stats", lambda: _network_table(sources.studies, sub))
 
     sequences = motifs.gene_sequences(sources.proteins)
-    groups = motifs.motif_groups(genes, de, sequences)
-    write("motif_enrichment", lambda: _motif_table(groups, sequences))
-    write("motif_counts", lambda: motifs.motif_matrix(groups, sequences))
+    groups = functools.cache(lambda: materialize(motifs.motif_groups(genes, de, sequences)))
+    write("motif_enrichment", lambda: _motif_table(groups(), sequences))
+    write("motif_counts", lambda: motifs.motif_matrix(groups(), sequences))
     return table
 
 
@@ -123,9 +123,9 @@ def network_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 def motif_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the foreground motif table and the motif enrichment table (sorted by the heuristic p); returns the latter."""
     out = _out(spark, out_dir, "motif_report")
-    groups, sequences = inputs.groups(spark, data_dir), inputs.sequences(spark, data_dir)
-    stored(spark, f"{out}/motif_counts", lambda: motifs.motif_matrix(groups, sequences), fmt)
-    return stored(spark, f"{out}/motif_enrichment", lambda: _motif_table(groups, sequences), fmt)
+    groups, sequences = functools.cache(lambda: materialize(inputs.groups(spark, data_dir))), inputs.sequences(spark, data_dir)
+    stored(spark, f"{out}/motif_counts", lambda: motifs.motif_matrix(groups(), sequences), fmt)
+    return stored(spark, f"{out}/motif_enrichment", lambda: _motif_table(groups(), sequences), fmt)
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -70,3 +70,16 @@ def test_leading_motif_falls_back(spark):
     scores = spark.createDataFrame([(1, "WW", 0.5), (1, "CK1", 0.5), (1, "PKA", 0.9), (2, "SH2", None)], "study_id long, motif string, p_value double")
     found = motifs.leading_motif(scores, spark.createDataFrame([(1,), (2,), (3,)], "study_id long"))
     assert sorted(map(tuple, found.collect())) == [(1, "CK1", "[ST][ST][ST]"), (2, "PKA", "[RS][KR][T][S]"), (3, "PKA", "[RS][KR][T][S]")]
+
+
+def test_totals_sum_genes_with_all_motifs_side_by_side(spark):
+    seqs = spark.createDataFrame([("A", "LALLAL", 6), ("B", "LALA", 4), ("C", "YEYDYE", 6)], "gene string, sequence string, length int")
+    groups = spark.createDataFrame([(1, "A", "foreground"), (1, "B", "foreground"), (1, "C", "background"), (2, "C", "background")], "study_id long, gene string, grp string")
+    totals = motifs.motif_totals(groups, motifs.scan(seqs))
+    rows = {(r.study_id, r.motif): tuple(r)[2:] for r in totals.collect()}
+    assert len(rows) == 2 * len(motifs.CATALOG)
+    assert rows[1, "UBA"] == (3, 2, pytest.approx((2000 / 6 + 250) / 2), 0, 1, 0.0)
+    assert rows[2, "SH2"] == (0, 0, None, 3, 1, 500.0)
+    # One row per study and group, not one per gene and motif, is summed up across tasks.
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
