@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from proteodelta.functions.numeric import coerce_double
 from proteodelta.sources import storage
 from proteodelta.sources.current import current_rows, read_current_table, upsert_current
 from proteodelta.sources.tables import InputValidationError, read_abundance
@@ -49,6 +50,14 @@ def test_current_rows_latest_wins(spark):
     assert (cur[(1, "P2")]["s1"], cur[(1, "P2")]["s2"], cur[(1, "P2")]["s3"], cur[(1, "P2")]["r1"], cur[(1, "P2")]["r3"]) == (None, 2.0, None, 0.0, None)
 
 
+def test_cells_become_numbers_with_one_search_each(spark):
+    cells = [" 1.5", "\t\x0b2\f\r\n", ".5", "1.", "-3e2", "1,234", "1.5d", "NaN", "inf", "", " ", "1 2", "0x1p3", "1\u00a0", None]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string").withColumn("v", coerce_double(F.col("c")))
+    assert [r["v"] for r in df.orderBy("i").collect()] == [1.5, 2.0, 0.5, 1.0, -300.0] + [None] * 10
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") == 1 and "regexp_replace" not in plan
+
+
 def test_upsert_is_idempotent_and_order_free(spark):
     rows = raw_rows()
     table = tempfile.mkdtemp(prefix="current-test-") + "/current"
