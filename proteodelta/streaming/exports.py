@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from proteodelta.operators.differential import differential_expression
 from proteodelta.sources import storage
-from proteodelta.sources.current import KEY, RAW_COLUMNS, current_rows, upsert_current
+from proteodelta.sources.current import KEY, RAW_COLUMNS, upsert_current
 from proteodelta.sources.merge import (
     DEFAULT_BUCKETS,
     bucket_of,
@@ -35,6 +35,7 @@ from proteodelta.sources.merge import (
     replace_by_key,
 )
 from proteodelta.sources.schemas import ABUNDANCE_RAW
+from proteodelta.sources.tables import coerce_samples
 
 
 def export_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -115,7 +116,8 @@ def stream_de_results(
         # Bucket numbers are few; as a plain filter they keep the other partitions from being read.
         numbers = [row[0] for row in keys.select("bucket").distinct().collect()]
         touched = spark.read.parquet(current_path).where(F.col("bucket").isin(numbers)).join(keys.drop("bucket"), DE_KEY, "left_semi")
-        results = differential_expression(current_rows(touched.select(*RAW_COLUMNS)))
+        # The current table has one row for each key, so there is nothing left to merge.
+        results = differential_expression(coerce_samples(touched.select(*RAW_COLUMNS)))
         # A key's statistics are a function of its current row, so replacing
         # the stored ones by the recomputed ones is idempotent.
         merge_into(spark, results_path, results, DE_KEY, replace_by_key(DE_KEY), tag, buckets)
