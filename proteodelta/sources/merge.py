@@ -32,6 +32,8 @@ INCOMING = "_incoming"
 DEFAULT_BUCKETS = 64
 # Written after each successful merge; names the last merged batch.
 COMMIT_MARKER = "_COMMITTED"
+# Rows are written again with every merge that touches their bucket, so small files count for more than quick packing.
+COMPRESSION = "zstd"
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> F.Column:
@@ -72,13 +74,13 @@ def merge_into(
             existing = existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).withColumn(INCOMING, F.lit(False))
         union = rows if existing is None else existing.unionByName(rows)
         merged = resolve(union.drop(BUCKET)).select(*columns)
-        merged.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        merged.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging, compression=COMPRESSION)
     staged = spark.read.parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
-        .parquet(table_path)
+        .parquet(table_path, compression=COMPRESSION)
     )
     storage.write_text(spark, f"{table_path.rstrip('/')}/{COMMIT_MARKER}", tag)
     if made_staging:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,7 @@ def test_upsert_is_idempotent_and_order_free(spark):
     batch = sorted(tuple(r) for r in current_rows(spark.createDataFrame(rows, COLUMNS)).select(
         *[F.col(c) for c in read_current_table(spark, table).columns]).collect())
     assert len(merged) == len(batch) == 3
+    assert all(name.endswith(".zstd.parquet") for name in map(str, Path(table).glob("bucket=*/part-*")))
     assert [r[:3] for r in merged] == [r[:3] for r in batch]
 
 
