@@ -15,7 +15,9 @@ MIN_INTERACTION_FIELDS = 11
 
 def _fields(spark: SparkSession, path: str) -> DataFrame:
     # Files written on other systems may end lines with a carriage return.
-    return spark.read.text(path).select(F.split(F.regexp_replace("value", r"\r$", ""), "\t", -1).alias("f"))
+    fields = F.split(F.regexp_replace("value", r"\r$", ""), "\t", -1)
+    # As a generated row, a line is split once and not again for every use of a field.
+    return spark.read.text(path).select(F.explode(F.array(fields)).alias("f"))
 
 
 def read_interaction_lines(spark: SparkSession, path: str, score_field: int = -1) -> DataFrame:

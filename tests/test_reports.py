@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from proteodelta.operators import enrichment
+from proteodelta.operators import enrichment, network
 from proteodelta.plans import jobs, reports
 from proteodelta.sources import sinks, textfiles
 
@@ -29,6 +29,12 @@ def test_interaction_lines_need_eleven_fields(spark, tmp_path):
     assert textfiles.read_interaction_lines(spark, empty).count() == 0
 
 
+def test_interaction_lines_are_split_once(spark, tmp_path):
+    path = write(tmp_path, "links", "\t".join("abcdefghijklm") + "\n")
+    edges = network.interaction_edges(textfiles.read_interaction_lines(spark, path), "score")
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_gene_set_lines(spark, tmp_path):
     path = write(tmp_path, "sets", "Repair (P1)\t\tabc\t DEF\n\nNone (P2)\tno members\nBare (P3)\n")
     found = [tuple(r) for r in textfiles.read_gene_set_lines(spark, path, "lib").collect()]
