@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from math import comb
+from math import comb, exp, lgamma, log
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +43,13 @@ def test_two_sided(spark):
             assert p is None
         else:
             assert p == pytest.approx(float(Fraction(sum(w for w in ways if w <= ways[k]), comb(population, drawn))), rel=1e-8)
+
+
+def test_upper_tail_ends_where_terms_no_longer_count(spark):
+    """Marked and drawn items are too many to walk through one by one."""
+    population, size, k = 10**15, 2_500_000_000, 7500
+    mean = size * size / population
+    exact = sum(exp(-mean + i * log(mean) - lgamma(i + 1)) for i in range(k, k + 1000))
+    tail = hypergeom_upper_tail(*map(F.lit, (k, population, size, size)))
+    # With so few drawn, the counts are Poisson distributed but for about (k - mean)**2 / size.
+    assert spark.range(1).select(tail).first()[0] == pytest.approx(exact, rel=1e-3)
