@@ -83,3 +83,17 @@ def test_totals_sum_genes_with_all_motifs_side_by_side(spark):
     # One row per study and group, not one per gene and motif, is summed up across tasks.
     plan = totals._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Join")
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_sequence_is_cleaned_once(spark):
+    proteins = spark.createDataFrame(
+        [("P1", "a1", " mk t**"), ("P2", "A1", "MKTA"), ("P3", "B1", "**"), ("P4", "C1", None), ("P5", "C1", "m*k*")],
+        "protein_id string, gene string, sequence string",
+    )
+    sequences = motifs.gene_sequences(proteins)
+    assert _optimized(sequences).count(r"\s+") == 1
+    assert sorted(map(tuple, sequences.collect())) == [("A1", "P2", "MKTA", 4), ("C1", "P5", "M*K", 3)]
