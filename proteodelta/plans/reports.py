@@ -22,7 +22,7 @@ from proteodelta.operators import matrix, motifs, network
 from proteodelta.plans import inputs
 from proteodelta.sources.current import current_rows
 from proteodelta.sources.sinks import stored
-from proteodelta.sources.storage import materialize, scratch_path
+from proteodelta.sources.storage import materialize, rewritten, scratch_path
 from proteodelta.sources.tables import read_abundance
 from proteodelta.sources.textfiles import read_gene_set_lines, read_interaction_lines
 
@@ -98,10 +98,10 @@ def write_analysis(spark: SparkSession, sources: Sources, out: str, fmt: str = "
     sub = write("network_edges", lambda: network.subnetwork(sources.edges, genes))
     write("network_stats", lambda: _network_table(sources.studies, sub))
 
-    sequences = motifs.gene_sequences(sources.proteins)
-    groups = functools.cache(lambda: materialize(motifs.motif_groups(genes, de, sequences)))
-    write("motif_enrichment", lambda: _motif_table(groups(), sequences))
-    write("motif_counts", lambda: motifs.motif_matrix(groups(), sequences))
+    sequences = functools.cache(lambda: rewritten(motifs.gene_sequences(sources.proteins)))
+    groups = functools.cache(lambda: materialize(motifs.motif_groups(genes, de, sequences())))
+    write("motif_enrichment", lambda: _motif_table(groups(), sequences()))
+    write("motif_counts", lambda: motifs.motif_matrix(groups(), sequences()))
     return table
 
 

@@ -97,3 +97,12 @@ def test_every_sequence_is_cleaned_once(spark):
     sequences = motifs.gene_sequences(proteins)
     assert _optimized(sequences).count(r"\s+") == 1
     assert sorted(map(tuple, sequences.collect())) == [("A1", "P2", "MKTA", 4), ("C1", "P5", "M*K", 3)]
+
+
+def test_positions_take_two_searches_for_each_motif(spark):
+    sequences = spark.createDataFrame([("A1", "P1", "KAKAGKSPPRKKPA", 14)], "gene string, protein_id string, sequence string, length int")
+    groups = spark.createDataFrame([(1, "A1", "foreground")], "study_id long, gene string, grp string")
+    table = motifs.motif_matrix(groups, sequences)
+    assert _optimized(table).count("[RS][KR][T][S]") == 2
+    row = table.first()
+    assert (row["kac_positions"], row["sh3_positions"], row["pka_count"], row["pka_positions"]) == ("0;2;5;10", "9", 0, "")
